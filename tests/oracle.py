@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -47,9 +47,21 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def differences(got: list[tuple], want: list[tuple]) -> list[tuple]:
+    return [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+
+
 def assert_same(df, con, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = differences(got, want)
     assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"
