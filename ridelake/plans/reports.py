@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.config import ensure_checkpoint_dir, new_output_dir
+from ridelake.functions.numbers import round_ratio_half_away
 from ridelake.operators.metrics import (
     change,
     count_by_group,
@@ -52,6 +53,20 @@ def popular_order(zone: str = "pickup_zone"):
     ]
 
 
+def wait_sums_of(trips: DataFrame) -> DataFrame:
+    """company, year_month, waits (count), wait_sum: integer wait totals of completed trips."""
+    return completed(trips).groupBy("company", "year_month").agg(
+        F.count("wait_minutes").alias("waits"), F.sum("wait_minutes").cast("long").alias("wait_sum")
+    )
+
+
+def average_wait_from_sums(sums: DataFrame) -> DataFrame:
+    """Average wait report from per-month wait totals (rounded mean of rounded waits)."""
+    return sums.select(
+        "company", "year_month", round_ratio_half_away(F.col("wait_sum"), F.col("waits")).alias("wait_minutes")
+    )
+
+
 def average_wait_of(trips: DataFrame) -> DataFrame:
     """company, year_month, wait_minutes: rounded mean of rounded per-trip waits."""
     return mean_wait_by_group(completed(trips), ["company", "year_month"], value="wait_minutes").select(
@@ -64,15 +79,23 @@ def eta_training_of(trips: DataFrame) -> DataFrame:
     return completed(trips).select("company", "trip_date", "pickup_zone", "dropoff_zone", "wait_minutes")
 
 
+def market_share_from_counts(counts: DataFrame) -> DataFrame:
+    """Market share report from (company, year_month, trips) counts."""
+    return share_of_total(counts, ["year_month"]).select("company", "year_month", "trips", "share")
+
+
 def market_share_of(trips: DataFrame) -> DataFrame:
     """company, year_month, trips, share of the month's trips in percent."""
-    counts = count_by_group(trips, ["company", "year_month"])
-    return share_of_total(counts, ["year_month"]).select("company", "year_month", "trips", "share")
+    return market_share_from_counts(count_by_group(trips, ["company", "year_month"]))
 
 
 def zone_demand_of(trips: DataFrame, zone: str = "pickup_zone") -> DataFrame:
     """Zone demand per month with share, dense rank and previous-month movement."""
-    counts = count_by_group(trips, ["year_month", zone])
+    return zone_demand_from_counts(count_by_group(trips, ["year_month", zone]), zone)
+
+
+def zone_demand_from_counts(counts: DataFrame, zone: str = "pickup_zone") -> DataFrame:
+    """Zone demand report from (year_month, zone, trips) counts."""
     ranked = dense_rank_in_group(share_of_total(counts, ["year_month"]), ["year_month"])
     moved = with_previous_month(
         ranked, zone, {"share": "prev_month_share", "zone_rank": "prev_month_rank"}
