@@ -65,3 +65,9 @@ def assert_same(df, con, sql: str) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     diffs = differences(got, want)
     assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
