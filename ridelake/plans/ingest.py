@@ -27,6 +27,7 @@ from ridelake.operators.bounded import bounded_rows
 from ridelake.operators.deliveries import current_rows
 from ridelake.schemas import DATASET_LOG
 from ridelake.sources.lake import land_files, read_lake
+from ridelake.sources.ledger import append_ledger_table, read_ledger_table
 from ridelake.sources.tables import dataset_log, dataset_meta, lake_objects, trip_records
 
 # Ledger lines written by a fetch, in the order a fetch writes them.
@@ -223,8 +224,8 @@ def _ledger_events(
     )
 
 
-def append_ledger_rows(events: DataFrame, ledger_dir: str, dag: str = DAG_NAME) -> None:
-    """Append events to the ledger table with the run context and the write time."""
+def append_ledger_rows(events: DataFrame, ledger_dir: str, dag: str = DAG_NAME, table: str | None = None) -> None:
+    """Append events to the ledger (Parquet folder or JDBC table) with the run context and write time."""
     ti = F.format_string("<TaskInstance: %s.fetch dataset_id=%s %s [running]>", F.lit(dag), F.col("dataset_id"), F.col("run_id"))
     rows = events.orderBy("dataset_id", "seq").select(
         "dataset_id",
@@ -235,12 +236,12 @@ def append_ledger_rows(events: DataFrame, ledger_dir: str, dag: str = DAG_NAME)
         "message",
         F.localtimestamp().alias("logged_at"),
     )
-    rows.write.mode("append").parquet(ledger_dir)
+    append_ledger_table(rows, ledger_dir, table)
 
 
-def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def read_ledger(spark: SparkSession, ledger_dir: str, table: str | None = None) -> DataFrame:
     """Ledger rows appended by this library, with the fetch ledger's columns."""
-    return spark.read.schema(DATASET_LOG).parquet(ledger_dir)
+    return read_ledger_table(spark, ledger_dir, table, DATASET_LOG)
 
 
 def ingest_batch(

@@ -42,3 +42,30 @@ def read_lake(spark: SparkSession, lake_dir: str, file_names: Sequence[str] | No
     if file_names is not None:
         df = df.where(F.col("file_name").isin(list(file_names)))
     return df
+
+
+def scan_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read delivered monthly files found anywhere under ``root`` (bare year folders too).
+
+    Each row gets ``source_file``, the file's path relative to ``root``, and
+    ``landed_at``, the file's modification time, so files read straight from
+    a landing area look like rows of the delivery table.
+    """
+    from ridelake.schemas import RAW_TRIP_COLUMNS
+
+    raw = StructType([f for f in TRIP_RECORDS.fields if f.name in RAW_TRIP_COLUMNS])
+    base = root.rstrip("/") + "/"
+    df = spark.read.schema(raw).option("recursiveFileLookup", "true").parquet(root)
+    path = F.col("_metadata.file_path")
+    relative = F.regexp_replace(path, r"^.*?" + _escape(base.split(":", 1)[-1].lstrip("/")), "")
+    return df.select(
+        *RAW_TRIP_COLUMNS,
+        relative.alias("source_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    )
+
+
+def _escape(text: str) -> str:
+    import re
+
+    return re.escape(text)

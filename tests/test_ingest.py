@@ -100,3 +100,33 @@ def test_daily_ingest_appends_success_only_for_landed_files(spark, tables_dir, t
     before = read_lake(spark, lake).count()
     ingest.ingest_batch(spark, trips, batch, lake, ledger, run_id="manual__again")
     assert read_lake(spark, lake).count() == before
+
+
+def test_ledger_storage_round_trip_over_jdbc_and_parquet(spark, tmp_path):
+    from ridelake.sources.ledger import append_ledger_table, read_ledger_table
+
+    rows = spark.createDataFrame([(1, "S3 upload completed."), (2, "Download & S3 upload started.")], "dataset_id bigint, message string")
+    url = "jdbc:derby:memory:ridelake_ledger_test;create=true"
+    append_ledger_table(rows, url, "LEDGER")
+    append_ledger_table(rows, url, "LEDGER")
+    assert read_ledger_table(spark, url, "LEDGER").count() == 4
+    folder = str(tmp_path / "ledger")
+    append_ledger_table(rows, folder)
+    append_ledger_table(rows, folder)
+    assert ingest.ingest_cursor_of(read_ledger_table(spark, folder)).first()["cursor"] == 1
+
+
+def test_scan_raw_files_reads_bare_year_folders(spark, tmp_path):
+    from ridelake.sources.lake import scan_raw_files
+    from tests.fixtures import golden_records
+
+    from ridelake.schemas import RAW_TRIP_COLUMNS, TRIP_RECORDS
+
+    df = spark.createDataFrame(golden_records(), TRIP_RECORDS).select(*RAW_TRIP_COLUMNS)
+    root = tmp_path / "source"
+    df.limit(4).coalesce(1).write.parquet(str(root / "2019" / "fhvhv_tripdata_2019-12.parquet"))
+    df.coalesce(1).write.parquet(str(root / "2020" / "fhvhv_tripdata_2020-01.parquet"))
+    scanned = scan_raw_files(spark, str(root))
+    assert scanned.count() == 4 + df.count()
+    files = {r["source_file"].split("/")[0] for r in scanned.select("source_file").distinct().collect()}
+    assert files == {"2019", "2020"}
