@@ -167,14 +167,14 @@ def land_batch_of(trips: DataFrame, batch: DataFrame, lake_dir: str) -> DataFram
     size and broadcast; trip rows are matched on the last segment of their
     ``source_file`` and never shuffled.
     """
-    files = _batch_files(batch)
-    per_link = files.groupBy("dataset_link").agg(F.max("dataset_id").alias("dataset_id"))
-    chosen = files.join(per_link, ["dataset_link", "dataset_id"], "left_semi").select("file_name", "year", "dataset_id")
-    local = bounded_rows(chosen.dropDuplicates(["file_name"]))
+    chosen = _batch_files(batch).groupBy("file_name", "year").agg(F.max("dataset_id").alias("dataset_id"))
+    local = bounded_rows(chosen)
     if local is None:
         raise ValueError("landing batch is too large to broadcast; land it in smaller batches")
     names = [r["file_name"] for r in local.select("file_name").collect()]
-    candidates = trips.withColumn("file_name", file_name_of(F.col("source_file"))).where(F.col("file_name").isin(names))
+    candidates = trips.withColumn("file_name", file_name_of(F.col("source_file"))).where(
+        F.col("file_name").isin(names) & F.col("source_file").contains("/")
+    )
     latest = current_rows(candidates, key="file_name", version="landed_at")
     landed = latest.join(F.broadcast(local.select("file_name", "year")), "file_name")
     land_files(landed, lake_dir)
@@ -458,3 +458,36 @@ SELECT run_id, ti,
 FROM dataset_log GROUP BY run_id, ti
 HAVING count(*) FILTER (WHERE message = 'S3 upload completed.') > 0
 """
+
+# The file name of a link, and the year text parsed from it, as DuckDB expressions.
+_FILE_NAME = "regexp_extract(dataset_link, '[^/]*$')"
+
+
+def _year_sql(name: str) -> str:
+    return (
+        f"CASE WHEN strpos({name}, '-') > 0 THEN regexp_extract(split_part({name}, '-', 1), '[^_]*$') "
+        f"ELSE regexp_extract({name}, '[^_]*$') END"
+    )
+
+
+LAND_BATCH_SQL = f"""
+WITH g AS (SELECT {_FILE_NAME} AS file_name, max(id) AS dataset_id FROM dataset_meta GROUP BY 1),
+t AS (SELECT regexp_extract(source_file, '[^/]*$') AS file_name, landed_at FROM trip_records WHERE strpos(source_file, '/') > 0),
+l AS (SELECT file_name, max(landed_at) AS landed_at FROM t GROUP BY file_name)
+SELECT g.file_name, {_year_sql("g.file_name")} AS year, g.dataset_id, l.landed_at,
+       (SELECT count(*) FROM t WHERE t.file_name = g.file_name AND t.landed_at = l.landed_at) AS rows
+FROM g JOIN l ON l.file_name = g.file_name
+"""
+
+DAILY_INGEST_SQL = f"""
+WITH c AS (SELECT coalesce(max(dataset_id), 0) AS cursor FROM dataset_log WHERE message = 'S3 upload completed.'),
+b AS (SELECT id AS dataset_id, dataset_link, {_FILE_NAME} AS file_name FROM dataset_meta, c
+      WHERE id BETWEEN c.cursor + 1 AND c.cursor + 2),
+t AS (SELECT regexp_extract(source_file, '[^/]*$') AS file_name, landed_at FROM trip_records WHERE strpos(source_file, '/') > 0),
+l AS (SELECT file_name, max(landed_at) AS landed_at FROM t GROUP BY file_name),
+n AS (SELECT l.file_name, count(*) AS rows FROM l JOIN t ON t.file_name = l.file_name AND t.landed_at = l.landed_at GROUP BY 1)
+SELECT b.dataset_id, b.dataset_link, b.file_name, {_year_sql("b.file_name")} AS year,
+       'source/' || {_year_sql("b.file_name")} || '/' || b.file_name AS target,
+       n.rows IS NOT NULL AS landed, coalesce(n.rows, 0) AS rows
+FROM b LEFT JOIN n ON n.file_name = b.file_name
+"""

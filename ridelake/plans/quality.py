@@ -412,3 +412,20 @@ FROM trips WHERE year_month IN (SELECT year_month FROM touched) GROUP BY year_mo
 TRIPS_FOR_MONTHS_SQL = CURRENT_TRIPS_SQL + """
 SELECT company, trip_date, year_month, pickup_zone, dropoff_zone, request_datetime, on_scene_datetime FROM trips
 """
+
+FILE_DELIVERY_HISTORY_SQL = f"""
+WITH d AS (SELECT source_file, landed_at, count(*) AS rows,
+                  CAST(row_number() OVER (PARTITION BY source_file ORDER BY landed_at) AS INTEGER) AS delivery,
+                  landed_at = max(landed_at) OVER (PARTITION BY source_file) AS current
+           FROM trip_records GROUP BY source_file, landed_at),
+m AS (SELECT t.source_file, d.delivery, {", ".join("t." + c for c in RAW_TRIP_COLUMNS)}, count(*) AS c
+      FROM trip_records t JOIN d ON d.source_file = t.source_file AND d.landed_at = t.landed_at
+      GROUP BY ALL),
+matched AS (SELECT a.source_file, a.delivery, sum(least(a.c, coalesce(b.c, 0))) AS same
+            FROM m a LEFT JOIN m b ON b.source_file = a.source_file AND b.delivery = a.delivery - 1
+              AND {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in RAW_TRIP_COLUMNS)}
+            GROUP BY a.source_file, a.delivery)
+SELECT d.source_file, d.landed_at, d.rows, d.delivery, d.current,
+       CASE WHEN d.delivery > 1 THEN d.rows - matched.same END AS changed_rows
+FROM d JOIN matched ON matched.source_file = d.source_file AND matched.delivery = d.delivery
+"""

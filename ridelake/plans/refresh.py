@@ -54,7 +54,7 @@ def publish_year(spark: SparkSession, trips_path: str, year: int, out: str, shar
         counts.append((name, year, published.count()))
     eta = eta_training_of(trips).where(F.year("trip_date") == year)
     write_sharded_csv(eta, f"{out}/elapsed_for_eta_prediction", shards)
-    counts.append(("eta_training", year, spark.read.option("header", True).csv(f"{out}/elapsed_for_eta_prediction").count()))
+    counts.append(("eta_training", year, eta.count()))
     return spark.createDataFrame(counts, REFRESH_SCHEMA)
 
 
@@ -70,3 +70,28 @@ def yearly_refresh(
     trips_path = f"{out}/preprocess"
     write_partitioned_trips(normalised(current_trips(spark, tables_dir)), trips_path)
     return publish_year(spark, trips_path, int(year), f"{out}/analyze/{year}")
+
+
+def _published_rows_sql() -> str:
+    from ridelake.plans.ingest import LATEST_YEAR_SQL
+    from ridelake.plans.reports import AVERAGE_WAIT_SQL, ETA_TRAINING_SQL, MARKET_SHARE_SQL, POPULAR_LOCATIONS_SQL
+
+    year = f"(SELECT latest_year FROM ({LATEST_YEAR_SQL}))"
+    parts = [
+        f"SELECT '{name}' AS report, {year} AS year, count(*) AS rows FROM ({sql}) "
+        f"WHERE starts_with(year_month, CAST({year} AS VARCHAR))"
+        for name, sql in (
+            ("average_wait", AVERAGE_WAIT_SQL),
+            ("market_share", MARKET_SHARE_SQL),
+            ("popular_locations", POPULAR_LOCATIONS_SQL),
+        )
+    ]
+    parts.append(
+        f"SELECT 'eta_training' AS report, {year} AS year, count(*) AS rows FROM ({ETA_TRAINING_SQL}) "
+        f"WHERE year(trip_date) = {year}"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB): published row counts of the newest year's reports.
+YEARLY_REFRESH_SQL = _published_rows_sql()

@@ -4,7 +4,7 @@
   input split of a monthly file holds mostly one month, so each task writes
   few partitions.  ``maxRecordsPerFile`` bounds file sizes at any scale.
 * Small reports are written as one CSV file with the published header.
-* The per-trip export is written as a bounded number of CSV shards.
+* The per-trip export is written as a bounded number of balanced CSV shards.
 """
 
 from __future__ import annotations
@@ -72,10 +72,14 @@ def write_report_csv(
 def write_sharded_csv(
     df: DataFrame, path: str, shards: int = 10, headers: Mapping[str, str] = REPORT_HEADERS
 ) -> None:
-    """Overwrite ``path`` with at most ``shards`` CSV files, each with a header."""
+    """Overwrite ``path`` with at most ``shards`` CSV files, each with a header.
+
+    A round-robin repartition gives balanced shards and, unlike ``coalesce``,
+    keeps the scan and filter upstream running on every input split.
+    """
     (
         _with_headers(df, headers)
-        .coalesce(shards)
+        .repartition(shards)
         .write.mode("overwrite")
         .option("header", True)
         .csv(path)

@@ -17,6 +17,8 @@ NAMES = [
     "retry_failed_fetches",
     "fetch_attempt_history",
     "transfer_times",
+    "land_batch",
+    "daily_ingest",
 ]
 
 

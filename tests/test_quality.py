@@ -19,6 +19,7 @@ NAMES = [
     "month_coverage",
     "rebuild_touched_months",
     "trips_for_months",
+    "file_delivery_history",
 ]
 
 
