@@ -245,14 +245,14 @@ def lake_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split current trips into a clean table and a quarantine table, and count both per file.
 
-    One pass writes both tables: rows go to ``checked/verdict=clean`` or
-    ``checked/verdict=quarantine`` (with their reason).  The counts are then
+    One pass writes both tables: rows go to ``checked/status=clean`` or
+    ``checked/status=quarantine`` (with their reason).  The counts are then
     read from what was written.
     """
     out = output_dir or new_output_dir(spark, "trip_quarantine")
     rows = current_rows(trip_records(spark, tables_dir)).withColumn("reason", quarantine_reason())
-    verdict = F.when(F.col("reason") == "ok", "clean").otherwise("quarantine")
-    rows.withColumn("verdict", verdict).write.mode("overwrite").partitionBy("verdict").parquet(f"{out}/checked")
+    status = F.when(F.col("reason") == "ok", "clean").otherwise("quarantine")
+    rows.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{out}/checked")
     written = spark.read.parquet(f"{out}/checked")
     return written.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("rows"))
 

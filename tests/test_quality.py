@@ -73,8 +73,8 @@ def test_quarantine_writes_clean_and_quarantined_tables(spark, tmp_path):
     got = dict(((r["reason"], r["rows"]) for r in quality.trip_quarantine(spark, folder, out).collect()))
     assert got == {"ok": 2, "unknown_company": 1, "no_request_time": 1, "no_pickup_zone": 1,
                    "no_on_scene_time": 1, "negative_wait": 1}
-    clean = spark.read.parquet(f"{out}/checked/verdict=clean")
-    quarantined = spark.read.parquet(f"{out}/checked/verdict=quarantine")
+    clean = spark.read.parquet(f"{out}/checked/status=clean")
+    quarantined = spark.read.parquet(f"{out}/checked/status=quarantine")
     assert clean.count() == 2 and quarantined.count() == 5
     assert "reason" in quarantined.columns
 
