@@ -221,6 +221,47 @@ def zone_activity_span_of(trips: DataFrame) -> DataFrame:
     )
 
 
+def zone_wait_change_of(trips: DataFrame) -> DataFrame:
+    """Average wait per pickup zone and month with the same zone's previous-calendar-month wait."""
+    waits = wait_by_zone_month_of(trips)
+    moved = with_previous_month(waits, "pickup_zone", {"wait_minutes": "prev_month_wait"})
+    return moved.select(
+        "year_month",
+        "pickup_zone",
+        "trips",
+        "wait_minutes",
+        "prev_month_wait",
+        (F.col("wait_minutes") - F.col("prev_month_wait") + F.lit(0.0)).alias("wait_change"),
+    )
+
+
+def request_match_rates_of(trips: DataFrame) -> DataFrame:
+    """Shared-ride and wheelchair-accessible requests and how many were matched, per company and month."""
+    yes = F.lit("Y")
+
+    def rate(matched, requested):
+        return F.when(requested > 0, share_percent(matched, requested))
+
+    per = trips.groupBy("company", "year_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(F.col("shared_request_flag") == yes, 1)).alias("shared_requests"),
+        F.count(F.when((F.col("shared_request_flag") == yes) & (F.col("shared_match_flag") == yes), 1)).alias("shared_matched"),
+        F.count(F.when(F.col("wav_request_flag") == yes, 1)).alias("wav_requests"),
+        F.count(F.when((F.col("wav_request_flag") == yes) & (F.col("wav_match_flag") == yes), 1)).alias("wav_matched"),
+    )
+    return per.select(
+        "company",
+        "year_month",
+        "trips",
+        "shared_requests",
+        "shared_matched",
+        rate(F.col("shared_matched"), F.col("shared_requests")).alias("shared_match_rate"),
+        "wav_requests",
+        "wav_matched",
+        rate(F.col("wav_matched"), F.col("wav_requests")).alias("wav_match_rate"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -330,6 +371,16 @@ def zone_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def zone_wait_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of each pickup zone's average wait."""
+    return zone_wait_change_of(current_trips(spark, tables_dir))
+
+
+def request_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared-ride and wheelchair-accessible request match rates per company and month."""
+    return request_match_rates_of(current_trips(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 WAIT_BY_ZONE_MONTH_SQL = CURRENT_TRIPS_SQL + f"""
@@ -457,3 +508,26 @@ SELECT pickup_zone, min(year_month) AS first_month, max(year_month) AS last_mont
        count(DISTINCT year_month) AS active_months, count(*) AS trips
 FROM trips WHERE year_month IS NOT NULL AND pickup_zone IS NOT NULL GROUP BY pickup_zone
 """
+
+ZONE_WAIT_CHANGE_SQL = CURRENT_TRIPS_SQL + f"""
+, w AS (SELECT year_month, pickup_zone, count(*) AS trips, round(avg(wait_minutes)) + 0.0 AS wait_minutes,
+               strftime(strptime(year_month || '01', '%Y%m%d') - INTERVAL 1 MONTH, '%Y%m') AS prev_month
+        FROM trips WHERE {COMPLETE} GROUP BY 1, 2)
+SELECT a.year_month, a.pickup_zone, a.trips, a.wait_minutes, b.wait_minutes AS prev_month_wait,
+       a.wait_minutes - b.wait_minutes + 0.0 AS wait_change
+FROM w a LEFT JOIN w b ON b.pickup_zone = a.pickup_zone AND b.year_month = a.prev_month
+"""
+
+REQUEST_MATCH_RATES_SQL = CURRENT_TRIPS_SQL + f"""
+, r AS (SELECT company, year_month, count(*) AS trips,
+               count(*) FILTER (WHERE shared_request_flag = 'Y') AS shared_requests,
+               count(*) FILTER (WHERE shared_request_flag = 'Y' AND shared_match_flag = 'Y') AS shared_matched,
+               count(*) FILTER (WHERE wav_request_flag = 'Y') AS wav_requests,
+               count(*) FILTER (WHERE wav_request_flag = 'Y' AND wav_match_flag = 'Y') AS wav_matched
+        FROM trips GROUP BY 1, 2)
+SELECT company, year_month, trips, shared_requests, shared_matched,
+       CASE WHEN shared_requests > 0 THEN {round2_sql("shared_matched / shared_requests * 100")} END AS shared_match_rate,
+       wav_requests, wav_matched,
+       CASE WHEN wav_requests > 0 THEN {round2_sql("wav_matched / wav_requests * 100")} END AS wav_match_rate
+FROM r
+"""

@@ -23,6 +23,8 @@ NAMES = [
     "yearly_summary",
     "vanished_zones",
     "zone_activity_span",
+    "zone_wait_change",
+    "request_match_rates",
 ]
 
 
