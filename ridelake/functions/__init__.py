@@ -11,6 +11,7 @@ from ridelake.functions.trips import (
     trip_date,
     wait_minutes,
     wait_seconds,
+    wall_clock,
     weekday_of,
 )
 from ridelake.functions.links import file_name_of, lake_target, year_num_of, year_of_file_name
@@ -30,6 +31,7 @@ __all__ = [
     "trip_date",
     "wait_minutes",
     "wait_seconds",
+    "wall_clock",
     "weekday_of",
     "year_num_of",
     "year_of_file_name",

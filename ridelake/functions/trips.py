@@ -7,6 +7,7 @@ session's zone and a daylight-saving night does not change a wait.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -31,6 +32,15 @@ def company(code: Column, mapping: Mapping[str, str] = COMPANY_BY_LICENSE) -> Co
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a naive wall-clock value.
+
+    Built from text so that neither the Python process's zone nor the
+    session's zone shifts it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def trip_date(ts: Column) -> Column:
     """Calendar date of a wall-clock timestamp."""
     return F.to_date(ts)

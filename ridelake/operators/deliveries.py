@@ -10,9 +10,12 @@ older deliveries can be skipped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.trips import wall_clock
 from ridelake.operators.bounded import DEFAULT_MAX_BROADCAST_ROWS, bounded_rows
 
 
@@ -33,6 +36,8 @@ def current_rows(
     if local is None:
         return rows.join(latest, [key, version], "left_semi")
     oldest_current = local.agg(F.min(version)).first()[0]
-    if oldest_current is not None:
+    if isinstance(oldest_current, dt.datetime) and dict(rows.dtypes).get(version) == "timestamp_ntz":
+        rows = rows.where(F.col(version) >= wall_clock(oldest_current))
+    elif oldest_current is not None and not isinstance(oldest_current, dt.datetime):
         rows = rows.where(F.col(version) >= F.lit(oldest_current))
     return rows.join(F.broadcast(local), [key, version], "left_semi")

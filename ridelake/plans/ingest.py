@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ridelake.config import ensure_checkpoint_dir, new_output_dir
 from ridelake.functions.links import file_name_of, lake_target, year_num_of, year_of_file_name
+from ridelake.functions.trips import wall_clock
 from ridelake.operators.bounded import bounded_rows
 from ridelake.operators.deliveries import current_rows
 from ridelake.schemas import DATASET_LOG
@@ -188,7 +189,6 @@ def land_batch_of(trips: DataFrame, batch: DataFrame, lake_dir: str) -> DataFram
 
 
 def _ledger_events(
-    spark: SparkSession,
     files: DataFrame,
     landed: DataFrame,
     run_id: str,
@@ -220,7 +220,7 @@ def _ledger_events(
         F.col("e.message").alias("message"),
     )
     return numbered.withColumn("run_id", F.lit(run_id)).withColumn(
-        "logical_date", F.lit(logical_date).cast("timestamp_ntz")
+        "logical_date", wall_clock(logical_date)
     )
 
 
@@ -267,7 +267,7 @@ def ingest_batch(
     start = time.monotonic()
     landed = _store(land_batch_of(trips, batch, lake_dir))
     elapsed = int(time.monotonic() - start)
-    events = _store(_ledger_events(spark, files, landed, run_id, logical_date, elapsed))
+    events = _store(_ledger_events(files, landed, run_id, logical_date, elapsed))
     append_ledger_rows(events, ledger_dir)
     result = files.join(landed.select("file_name", "rows"), "file_name", "left").select(
         "dataset_id",

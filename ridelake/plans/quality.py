@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelake.config import new_output_dir
 from ridelake.functions.links import file_name_of, lake_target, year_of_file_name
-from ridelake.functions.trips import company, month_index, month_key, wait_seconds
+from ridelake.functions.trips import company, month_index, month_key, wait_seconds, wall_clock
 from ridelake.operators.bounded import bounded_rows
 from ridelake.operators.deliveries import current_rows, latest_deliveries
 from ridelake.plans.analyses import wait_outlier_counts_of
@@ -126,7 +126,16 @@ def late_trip_rows_of(current: DataFrame) -> DataFrame:
 
 
 def file_delivery_history_of(records: DataFrame) -> DataFrame:
-    """Every delivery of every file with its order, currency and rows changed from the one before."""
+    """Every delivery of every file with its order, currency and rows changed from the one before.
+
+    Rows changed by delivery k are its rows left over after pairing each with
+    an equal row of delivery k - 1 (multiset difference).  Identical rows are
+    first counted per delivery (a map-side aggregate, so a row repeated a
+    million times is one count), then each distinct content gathers its
+    per-delivery counts, a list as long as the file's number of deliveries.
+    Each delivery's changed rows are ``count_k - min(count_k, count_{k-1})``
+    summed over contents; no self-join of the trip rows is needed.
+    """
     deliveries = records.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
     order = Window.partitionBy("source_file").orderBy("landed_at")
     numbered = deliveries.select(
@@ -138,31 +147,28 @@ def file_delivery_history_of(records: DataFrame) -> DataFrame:
     )
     local = bounded_rows(numbered.select("source_file", "landed_at", "delivery"))
     index = F.broadcast(local) if local is not None else numbered.select("source_file", "landed_at", "delivery")
-    content = [c for c in RAW_TRIP_COLUMNS]
-    multiset = (
+    content = list(RAW_TRIP_COLUMNS)
+    counts = (
         records.groupBy("source_file", "landed_at", *content)
         .agg(F.count(F.lit(1)).alias("__c"))
         .join(index, ["source_file", "landed_at"])
     )
-    prev = multiset.select(
-        F.col("source_file").alias("__p_source_file"),
-        (F.col("delivery") + 1).alias("__p_delivery"),
-        *[F.col(c).alias(f"__p_{c}") for c in content],
-        F.col("__c").alias("__p"),
+    per_content = counts.groupBy("source_file", *content).agg(
+        F.map_from_entries(F.collect_list(F.struct("delivery", "__c"))).alias("__m")
     )
-    cond = [F.col("source_file") == F.col("__p_source_file"), F.col("delivery") == F.col("__p_delivery")]
-    cond += [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in content]
-    matched = multiset.join(prev, cond, "left").groupBy("source_file", "landed_at").agg(
-        F.sum(F.least(F.col("__c"), F.coalesce(F.col("__p"), F.lit(0)))).alias("__matched")
+    exploded = per_content.select("source_file", "__m", F.explode("__m").alias("delivery", "__c"))
+    before = F.coalesce(F.element_at(F.col("__m"), F.col("delivery") - 1), F.lit(0))
+    changed = exploded.groupBy("source_file", "delivery").agg(
+        F.sum(F.col("__c") - F.least(F.col("__c"), before)).alias("__changed")
     )
-    out = numbered.join(matched, ["source_file", "landed_at"], "left")
+    out = numbered.join(changed, ["source_file", "delivery"], "left")
     return out.select(
         "source_file",
         "landed_at",
         "rows",
         "delivery",
         "current",
-        F.when(F.col("delivery") > 1, F.col("rows") - F.col("__matched")).alias("changed_rows"),
+        F.when(F.col("delivery") > 1, F.coalesce(F.col("__changed"), F.lit(0))).alias("changed_rows"),
     )
 
 
@@ -197,7 +203,7 @@ def month_coverage_of(trips: DataFrame) -> DataFrame:
 def touched_months_of(records: DataFrame, since: dt.datetime) -> DataFrame:
     """Non-null request months of current rows that belong to deliveries landed at or after ``since``."""
     current = current_rows(records)
-    fresh = current.where(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz"))
+    fresh = current.where(F.col("landed_at") >= wall_clock(since))
     return fresh.where(F.col("request_datetime").isNotNull()).select(
         month_key(F.col("request_datetime")).alias("year_month")
     ).distinct()
@@ -219,8 +225,8 @@ def trips_for_months_of(trips: DataFrame, months: Sequence[str] | None) -> DataF
         if len(m) == 6 and m.isdigit() and 1 <= int(m[4:]) <= 12:
             start = dt.datetime(int(m[:4]), int(m[4:]), 1)
             end = dt.datetime(start.year + (start.month == 12), start.month % 12 + 1, 1)
-            cond = (F.col("request_datetime") >= F.lit(start).cast("timestamp_ntz")) & (
-                F.col("request_datetime") < F.lit(end).cast("timestamp_ntz")
+            cond = (F.col("request_datetime") >= wall_clock(start)) & (
+                F.col("request_datetime") < wall_clock(end)
             )
             ranges = cond if ranges is None else ranges | cond
     rows = trips if ranges is None else trips.where(ranges)

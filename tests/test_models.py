@@ -76,3 +76,31 @@ def test_zone_clusters_cover_every_zone(spark, tables_dir):
     assert len({r["pickup_zone"] for r in rows}) == len(rows)
     assert {r["cluster"] for r in rows} <= set(range(4))
     assert all(0 <= r["peak_hour"] <= 23 for r in rows)
+
+
+def test_demand_forecast_equals_least_squares_by_hand(spark, tables_dir):
+    from ridelake.plans.trips import CURRENT_TRIPS_SQL
+    from tests.oracle import duck
+
+    counts = duck(tables_dir).execute(
+        CURRENT_TRIPS_SQL
+        + "SELECT pickup_zone, CAST(substr(year_month, 1, 4) AS INT) * 12 + CAST(substr(year_month, 5, 2) AS INT) - 1 AS t,"
+        " count(*) FROM trips WHERE year_month IS NOT NULL AND pickup_zone IS NOT NULL GROUP BY 1, 2"
+    ).fetchall()
+    hi = max(t for _, t, _ in counts)
+    by_zone = {}
+    for zone, t, c in counts:
+        by_zone.setdefault(zone, {})[t] = c
+
+    def fit(series, upto):
+        ts = np.arange(upto - 5, upto + 1)
+        ys = np.array([series.get(t, 0) for t in ts], dtype=float)
+        slope, intercept = np.polyfit(ts, ys, 1)
+        return max(int(np.floor(intercept + slope * (upto + 1) + 0.5)), 0)
+
+    got = {r["pickup_zone"]: r for r in models.demand_forecast(spark, tables_dir).collect()}
+    assert set(got) == set(by_zone)
+    for zone, series in by_zone.items():
+        assert got[zone]["last_month_trips"] == series.get(hi, 0)
+        assert abs(got[zone]["forecast_trips"] - fit(series, hi)) <= 1
+        assert abs(got[zone]["backtest_forecast"] - fit(series, hi - 1)) <= 1

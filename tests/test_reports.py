@@ -113,13 +113,15 @@ def test_normalised_table_is_month_partitioned_with_text_months(spark, golden_di
     assert df.count() == len(GOLDEN_TRIPS)
 
 
-def test_results_do_not_depend_on_session_time_zone(spark, golden_dir):
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo", "Pacific/Kiritimati"])
+def test_results_do_not_depend_on_session_time_zone(spark, golden_dir, tables_dir, zone):
     before = rows_of_spark(reports.eta_training_export(spark, golden_dir))
-    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    shares = rows_of_spark(reports.market_share_report(spark, tables_dir))
+    spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         after = rows_of_spark(reports.eta_training_export(spark, golden_dir))
-        months = rows_of_spark(reports.market_share_report(spark, golden_dir))
+        shares_after = rows_of_spark(reports.market_share_report(spark, tables_dir))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
-    assert months == rows_of_spark(reports.market_share_report(spark, golden_dir))
+    assert shares == shares_after
