@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
+def bounded_collect(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list | None:
+    """The rows of ``df`` when it has at most ``max_rows`` rows, else None (one job)."""
+    rows = df.limit(max_rows + 1).collect()
+    return None if len(rows) > max_rows else rows
+
+
 def bounded_rows(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame | None:
     """A local copy of ``df`` when it has at most ``max_rows`` rows, else None.
 
     One Spark job reads at most ``max_rows + 1`` rows; the copy is a local
     relation that Spark broadcasts without recomputing ``df``.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    rows = bounded_collect(df, max_rows)
+    return None if rows is None else df.sparkSession.createDataFrame(rows, df.schema)
 
 
 def join_small(

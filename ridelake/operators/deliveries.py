@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.trips import wall_clock
-from ridelake.operators.bounded import DEFAULT_MAX_BROADCAST_ROWS, bounded_rows
+from ridelake.operators.bounded import DEFAULT_MAX_BROADCAST_ROWS, bounded_collect
 
 
 def latest_deliveries(rows: DataFrame, key: str = "source_file", version: str = "landed_at") -> DataFrame:
@@ -32,12 +32,13 @@ def current_rows(
 ) -> DataFrame:
     """Rows of the latest delivery of each ``key``; repeated rows are all kept."""
     latest = latest_deliveries(rows, key, version)
-    local = bounded_rows(latest, max_broadcast_rows)
-    if local is None:
+    found = bounded_collect(latest, max_broadcast_rows)
+    if found is None:
         return rows.join(latest, [key, version], "left_semi")
-    oldest_current = local.agg(F.min(version)).first()[0]
-    if isinstance(oldest_current, dt.datetime) and dict(rows.dtypes).get(version) == "timestamp_ntz":
-        rows = rows.where(F.col(version) >= wall_clock(oldest_current))
-    elif oldest_current is not None and not isinstance(oldest_current, dt.datetime):
-        rows = rows.where(F.col(version) >= F.lit(oldest_current))
+    local = rows.sparkSession.createDataFrame(found, latest.schema)
+    times = [r[version] for r in found if r[version] is not None]
+    if times and isinstance(times[0], dt.datetime) and dict(rows.dtypes).get(version) == "timestamp_ntz":
+        # Every current row is at least as new as the oldest current delivery;
+        # the bound reaches the scan and skips row groups of old deliveries.
+        rows = rows.where(F.col(version) >= wall_clock(min(times)))
     return rows.join(F.broadcast(local), [key, version], "left_semi")
