@@ -16,13 +16,12 @@ from ridelake.config import ensure_checkpoint_dir, new_output_dir
 from ridelake.functions.trips import wait_minutes
 from ridelake.plans.ingest import latest_year_of
 from ridelake.plans.reports import (
-    average_wait_of,
     average_wait_order,
     eta_training_of,
-    market_share_of,
     market_share_order,
-    popular_locations_of,
     popular_order,
+    reports_from_cells,
+    trip_cells_of,
 )
 from ridelake.plans.trips import current_trips, normalised
 from ridelake.sources.sinks import read_partitioned_trips, write_partitioned_trips, write_report_csv, write_sharded_csv
@@ -39,17 +38,24 @@ def with_wait(trips: DataFrame) -> DataFrame:
 
 
 def publish_year(spark: SparkSession, trips_path: str, year: int, out: str, shards: int = 10) -> DataFrame:
-    """Publish the four reports of ``year`` from the normalised table at ``trips_path``."""
+    """Publish the four reports of ``year`` from the normalised table at ``trips_path``.
+
+    One scan of the table builds the (month, company, zone) cells, which are
+    checkpointed; the three small reports are sums over them.  The per-trip
+    export is a second scan.
+    """
     trips = with_wait(read_partitioned_trips(spark, trips_path))
     in_year = F.col("year_month").startswith(str(year))
     ensure_checkpoint_dir(spark)
+    cells = trip_cells_of(trips).checkpoint(eager=True)
+    small = reports_from_cells(cells)
     counts = []
-    for name, df, folder, order in (
-        ("average_wait", average_wait_of(trips), "avg_elapsed_by_month", average_wait_order()),
-        ("market_share", market_share_of(trips), "market_share", market_share_order()),
-        ("popular_locations", popular_locations_of(trips), "popular_location", popular_order()),
+    for name, folder, order in (
+        ("average_wait", "avg_elapsed_by_month", average_wait_order()),
+        ("market_share", "market_share", market_share_order()),
+        ("popular_locations", "popular_location", popular_order()),
     ):
-        published = df.where(in_year).checkpoint(eager=True)
+        published = small[name].where(in_year).checkpoint(eager=True)
         write_report_csv(published, f"{out}/{folder}", order)
         counts.append((name, year, published.count()))
     eta = eta_training_of(trips).where(F.year("trip_date") == year)

@@ -113,6 +113,32 @@ def zone_demand_from_counts(counts: DataFrame, zone: str = "pickup_zone") -> Dat
     )
 
 
+def trip_cells_of(trips: DataFrame) -> DataFrame:
+    """Trips and integer wait totals per (year_month, company, pickup_zone).
+
+    The three small reports are sums over these cells, so one scan of the
+    trips feeds all of them; the cells are bounded by months x companies x zones.
+    """
+    return trips.groupBy("year_month", "company", "pickup_zone").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count("wait_minutes").alias("waits"),
+        F.coalesce(F.sum("wait_minutes"), F.lit(0)).cast("long").alias("wait_sum"),
+    )
+
+
+def reports_from_cells(cells: DataFrame) -> dict[str, DataFrame]:
+    """Average wait, market share and pickup-zone reports from trip cells."""
+    by_company = cells.groupBy("company", "year_month").agg(
+        F.sum("trips").alias("trips"), F.sum("waits").alias("waits"), F.sum("wait_sum").alias("wait_sum")
+    )
+    by_zone = cells.groupBy("year_month", "pickup_zone").agg(F.sum("trips").alias("trips"))
+    return {
+        "average_wait": average_wait_from_sums(by_company.where(F.col("waits") > 0)),
+        "market_share": market_share_from_counts(by_company.select("company", "year_month", "trips")),
+        "popular_locations": zone_demand_from_counts(by_zone, "pickup_zone"),
+    }
+
+
 def popular_locations_of(trips: DataFrame) -> DataFrame:
     return zone_demand_of(trips, "pickup_zone")
 
