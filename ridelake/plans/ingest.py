@@ -95,8 +95,8 @@ def latest_year_of(objects: DataFrame) -> DataFrame:
     segment = F.regexp_extract("object_key", r"^source/([^/]*)/", 1)
     digits = F.regexp_extract(segment, r"^(?:year=)?([0-9]+)$", 1)
     keyed = objects.where(F.col("object_key").rlike(r"^source/[^/]*/")).select(digits.alias("digits"))
-    value = F.when(F.col("digits") != "", F.col("digits").cast("decimal(38,0)"))
-    return keyed.agg(F.max(value).cast("int").alias("latest_year"))
+    value = F.when(F.col("digits") != "", F.col("digits").try_cast("decimal(38,0)"))
+    return keyed.agg(F.max(value).try_cast("int").alias("latest_year"))
 
 
 def fetch_attempt_history_of(log: DataFrame) -> DataFrame:
@@ -130,8 +130,8 @@ def transfer_times_of(log: DataFrame) -> DataFrame:
     """Per successful fetch (rows sharing run id and task instance): chunks and seconds."""
     msg = F.col("message")
     success = msg == SUCCESS
-    chunk_secs = F.when(msg.rlike(CHUNK_ELAPSED), F.regexp_extract(msg, CHUNK_ELAPSED, 1).cast("long"))
-    total_secs = F.when(msg.rlike(TOTAL_ELAPSED), F.regexp_extract(msg, TOTAL_ELAPSED, 1).cast("long"))
+    chunk_secs = F.when(msg.rlike(CHUNK_ELAPSED), F.regexp_extract(msg, CHUNK_ELAPSED, 1).try_cast("long"))
+    total_secs = F.when(msg.rlike(TOTAL_ELAPSED), F.regexp_extract(msg, TOTAL_ELAPSED, 1).try_cast("long"))
     per = log.groupBy("run_id", "ti").agg(
         F.count(F.when(success, 1)).alias("__ok"),
         F.max(F.when(success, F.col("dataset_id"))).alias("dataset_id"),

@@ -132,3 +132,11 @@ def test_scan_raw_files_reads_bare_year_folders(spark, tmp_path):
     assert scanned.count() == 4 + df.count()
     files = {r["source_file"].split("/")[0] for r in scanned.select("source_file").distinct().collect()}
     assert files == {"2019", "2020"}
+
+
+def test_latest_year_survives_absurd_folder_names(spark):
+    objects = spark.createDataFrame(
+        [("source/2021/x",), ("source/" + "9" * 45 + "/x",)], "object_key string"
+    )
+    assert ingest.latest_year_of(objects.where("object_key LIKE 'source/2%'")).first()["latest_year"] == 2021
+    ingest.latest_year_of(objects).collect()
