@@ -1,5 +1,7 @@
 """Small trip tables built by the tests.
 
+Every trip, licence, zone and fare here is made up for the tests.
+
 The thirteen golden trips cover rounding halves, double rounding, null
 companies, zones and months, month boundaries, sub-second times, rank ties
 and zones that skip a month.  ``golden_records`` wraps them as the current

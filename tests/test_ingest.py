@@ -31,6 +31,7 @@ def test_ledger_jobs_match_reference_sql(spark, tables_dir, odd_tables_dir, name
 
 
 def _log(spark, rows):
+    """A ledger of made-up lines, shaped like the fetch task's."""
     return spark.createDataFrame(rows, "dataset_id bigint, message string")
 
 

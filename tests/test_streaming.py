@@ -20,7 +20,7 @@ T = dt.datetime
 
 
 def _deliveries():
-    """Golden deliveries plus a late file, a re-delivery that moves rows to
+    """Made-up deliveries for the tests: the golden ones plus a late file, a re-delivery that moves rows to
     another month, and a re-delivery that empties a month."""
     rows = golden_records()
     late = "source/2019/fhvhv_tripdata_2019-11.parquet"
