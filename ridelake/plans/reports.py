@@ -36,16 +36,18 @@ from ridelake.sources.sinks import (
 )
 
 
-
 def average_wait_order():
+    """Published row order of the average wait report: month, then company, nulls first."""
     return [F.col("year_month").asc_nulls_first(), F.col("company").asc_nulls_first()]
 
 
 def market_share_order():
+    """Published row order of the market share report: month, then company, nulls first."""
     return [F.col("year_month").asc_nulls_first(), F.col("company").asc_nulls_first()]
 
 
 def popular_order(zone: str = "pickup_zone"):
+    """Published row order of a zone report: month, biggest climb first (no change last), then zone."""
     return [
         F.col("year_month").asc_nulls_first(),
         F.col("rank_change").desc_nulls_last(),
@@ -53,13 +55,6 @@ def popular_order(zone: str = "pickup_zone"):
     ]
 
 
-def wait_sums_of(trips: DataFrame) -> DataFrame:
-    """company, year_month, waits (count), wait_sum: integer wait totals of completed trips."""
-    return completed(trips).groupBy("company", "year_month").agg(
-        F.count("wait_minutes").alias("waits"), F.sum("wait_minutes").cast("long").alias("wait_sum")
-    )
-
-
 def average_wait_from_sums(sums: DataFrame) -> DataFrame:
     """Average wait report from per-month wait totals (rounded mean of rounded waits)."""
     return sums.select(
