@@ -52,6 +52,7 @@ def _parser(jobs: dict) -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run one job and print or store its result."""
     jobs = batch_jobs()
     args = _parser(jobs).parse_args(argv)
     if args.job == "list":

@@ -135,6 +135,7 @@ def reports_from_cells(cells: DataFrame) -> dict[str, DataFrame]:
 
 
 def popular_locations_of(trips: DataFrame) -> DataFrame:
+    """Pickup-zone demand, share, dense rank and previous-calendar-month movement."""
     return zone_demand_of(trips, "pickup_zone")
 
 

@@ -20,6 +20,7 @@ from ridelake.schemas import TRIP_RECORDS
 
 
 def lake_source(lake_dir: str) -> str:
+    """The ``source`` folder of a lake, under which year partitions live."""
     return f"{lake_dir.rstrip('/')}/source"
 
 

@@ -12,6 +12,7 @@ from ridelake.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table in a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

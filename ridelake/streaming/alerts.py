@@ -60,13 +60,16 @@ class DeliveryAlerts:
         self.root = state_dir.rstrip("/")
 
     def index(self) -> DataFrame:
+        """One row per landing file: source file, delivery time, rows, months."""
         path = f"{self.root}/index"
         return self.spark.read.schema(INDEX_SCHEMA).option("basePath", path).parquet(path)
 
     def alerts(self) -> DataFrame:
+        """The current alert table, one row per delivery."""
         return self.spark.read.parquet(f"{self.root}/alerts")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold a micro-batch into the index and recompute the alerts."""
         month = month_key(F.col("request_datetime"))
         per_file = batch.groupBy(F.sha2(F.input_file_name(), 256).alias("file_key"), "source_file", "landed_at").agg(
             F.count(F.lit(1)).alias("rows"),
@@ -85,6 +88,7 @@ class DeliveryAlerts:
 def start_delivery_alerts(
     spark: SparkSession, landing_glob: str, state_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
+    """Start the alert stream over what has landed; it stops when caught up."""
     alerts = DeliveryAlerts(spark, state_dir)
     return (
         delivery_stream(spark, landing_glob, max_files_per_trigger)

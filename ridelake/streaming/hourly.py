@@ -49,6 +49,7 @@ def start_hourly_demand(
     lateness: str = "2 hours",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Start the hourly demand stream into an append-mode Parquet sink."""
     counted = hourly_zone_demand(delivery_stream(spark, landing_glob, max_files_per_trigger), lateness)
     return (
         counted.writeStream.outputMode("append")
