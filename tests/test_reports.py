@@ -125,3 +125,21 @@ def test_results_do_not_depend_on_session_time_zone(spark, golden_dir, tables_di
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
     assert shares == shares_after
+
+
+@pytest.mark.parametrize(
+    "job,folder,header",
+    [
+        (reports.average_wait_report, "avg_elapsed_by_month", "Company,year_month,elapsed(m)"),
+        (reports.market_share_report, "market_share", "Company,year_month,count,share"),
+    ],
+)
+def test_small_report_csv_headers_and_order(spark, golden_dir, out_dir, job, folder, header):
+    job(spark, golden_dir, out_dir)
+    path = os.path.join(out_dir, folder)
+    parts = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert len(parts) == 1
+    lines = open(os.path.join(path, parts[0])).read().splitlines()
+    assert lines[0] == header
+    keys = [(line.split(",")[1], line.split(",")[0]) for line in lines[1:]]
+    assert keys == sorted(keys, key=lambda k: (k[0] != "", k[0], k[1] != "", k[1]))
