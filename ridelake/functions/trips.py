@@ -57,10 +57,14 @@ def month_index(year_month: Column) -> Column:
     return F.floor(ym / 100) * 12 + (ym % 100) - 1
 
 
+def month_key_of_index(idx: Column) -> Column:
+    """The ``yyyyMM`` text of a month index (the inverse of ``month_index``)."""
+    return F.lpad((F.floor(idx / 12) * 100 + idx % 12 + 1).cast("string"), 6, "0")
+
+
 def previous_month_key(year_month: Column) -> Column:
     """The ``yyyyMM`` text of the calendar month before ``year_month``."""
-    idx = month_index(year_month) - 1
-    return F.lpad((F.floor(idx / 12) * 100 + idx % 12 + 1).cast("string"), 6, "0")
+    return month_key_of_index(month_index(year_month) - 1)
 
 
 def hour_of(ts: Column) -> Column:

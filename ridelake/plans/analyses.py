@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.numbers import round_half_away, round_ratio_half_away, share_percent
-from ridelake.functions.trips import COMPANY_BY_LICENSE, hour_of, month_index, weekday_of
+from ridelake.functions.trips import COMPANY_BY_LICENSE, hour_of, month_index, month_key_of_index, weekday_of
 from ridelake.operators.metrics import (
     change,
     count_by_group,
@@ -212,8 +212,7 @@ def vanished_zones_of(trips: DataFrame) -> DataFrame:
     counts = count_by_group(trips.where(F.col("year_month").isNotNull()), ["year_month", "pickup_zone"])
     ranked = dense_rank_in_group(counts, ["year_month"], name="prev_rank")
     months = counts.select("year_month").distinct()
-    idx = month_index(F.col("year_month")) + 1
-    following = F.lpad((F.floor(idx / 12) * 100 + idx % 12 + 1).cast("string"), 6, "0")
+    following = month_key_of_index(month_index(F.col("year_month")) + 1)
     candidates = ranked.where(F.col("pickup_zone").isNotNull()).select(
         following.alias("year_month"), "pickup_zone", F.col("trips").alias("prev_trips"), "prev_rank"
     )

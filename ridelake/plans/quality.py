@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridelake.config import new_output_dir
 from ridelake.functions.links import file_name_of, lake_target, year_of_file_name
-from ridelake.functions.trips import company, month_index, month_key, wait_seconds, wall_clock
+from ridelake.functions.trips import company, month_index, month_key, month_key_of_index, wait_seconds, wall_clock
 from ridelake.operators.bounded import bounded_rows
 from ridelake.operators.deliveries import current_rows
 from ridelake.plans.analyses import wait_outlier_counts_of
@@ -26,6 +26,7 @@ from ridelake.schemas import RAW_TRIP_COLUMNS, TRIP_RECORDS
 from ridelake.sources.sinks import overwrite_partitions
 from ridelake.sources.tables import dataset_log, dataset_meta, lake_objects, trip_records
 
+# Monthly high-volume trip files are published as fhvhv_tripdata_YYYY-MM.parquet.
 TRIP_FILE_PREFIX = "fhvhv_tripdata_"
 TRIP_FILE_PATTERN = r"^fhvhv_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$"
 FILE_MONTH_PATTERN = r"_([0-9]{4})-([0-9]{2})\.parquet$"
@@ -190,7 +191,7 @@ def month_coverage_of(trips: DataFrame) -> DataFrame:
     idx = month_index(F.col("year_month"))
     span = by_file.agg(F.min(idx).alias("lo"), F.max(idx).alias("hi"))
     months = span.select(F.explode(F.sequence("lo", "hi")).alias("i")).select(
-        F.lpad((F.floor(F.col("i") / 12) * 100 + F.col("i") % 12 + 1).cast("string"), 6, "0").alias("year_month")
+        month_key_of_index(F.col("i")).alias("year_month")
     )
     return months.join(by_file, "year_month", "left").join(by_request, "year_month", "left").select(
         "year_month",
