@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
-def bounded_collect(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> list | None:
-    """The rows of ``df`` when it has at most ``max_rows`` rows, else None (one job)."""
+def bounded_collect(df: DataFrame, max_rows: int | None = None) -> list | None:
+    """The rows of ``df`` when it has at most ``max_rows`` rows, else None (one job).
+
+    ``max_rows`` defaults to the module's ``DEFAULT_MAX_BROADCAST_ROWS``, read
+    at call time.
+    """
+    if max_rows is None:
+        max_rows = DEFAULT_MAX_BROADCAST_ROWS
     rows = df.limit(max_rows + 1).collect()
     return None if len(rows) > max_rows else rows
 
 
-def bounded_rows(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame | None:
+def bounded_rows(df: DataFrame, max_rows: int | None = None) -> DataFrame | None:
     """A local copy of ``df`` when it has at most ``max_rows`` rows, else None.
 
     One Spark job reads at most ``max_rows + 1`` rows; the copy is a local
@@ -36,7 +42,7 @@ def join_small(
     small: DataFrame,
     on,
     how: str = "inner",
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its size is checked."""
     local = bounded_rows(small, max_rows)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.trips import wall_clock
-from ridelake.operators.bounded import DEFAULT_MAX_BROADCAST_ROWS, bounded_collect
+from ridelake.operators.bounded import bounded_collect
 
 
 def latest_deliveries(rows: DataFrame, key: str = "source_file", version: str = "landed_at") -> DataFrame:
@@ -28,7 +28,7 @@ def current_rows(
     rows: DataFrame,
     key: str = "source_file",
     version: str = "landed_at",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Rows of the latest delivery of each ``key``; repeated rows are all kept."""
     latest = latest_deliveries(rows, key, version)

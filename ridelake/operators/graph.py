@@ -25,6 +25,7 @@ def pagerank(
     tol: float = 1e-10,
     max_iter: int = 300,
     check_every: int = 10,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Ranks (node, rank, out_weight, in_weight) summing to one.
 
@@ -37,13 +38,16 @@ def pagerank(
     out_w = w.groupBy("u").agg(F.sum("w").alias("out_w"))
     in_w = w.groupBy("v").agg(F.sum("w").alias("in_w"))
     nodes = w.select(F.col("u").alias("node")).union(w.select(F.col("v").alias("node"))).distinct()
-    local_nodes = bounded_rows(
+    node_table = (
         nodes.join(out_w.withColumnRenamed("u", "node"), "node", "left")
         .join(in_w.withColumnRenamed("v", "node"), "node", "left")
         .select("node", F.coalesce("out_w", F.lit(0)).alias("out_w"), F.coalesce("in_w", F.lit(0)).alias("in_w"))
     )
-    if local_nodes is None:
-        raise ValueError("graph has too many nodes to broadcast its rank vector")
+    local_nodes = bounded_rows(node_table, max_broadcast_rows)
+    small = local_nodes is not None
+    if not small:
+        # Past the bound the rank vector is joined by a shuffle each iteration.
+        local_nodes = node_table.checkpoint(eager=True)
     n = local_nodes.count()
     if n == 0:
         return local_nodes.select("node", F.lit(0.0).alias("rank"), "out_w", "in_w")
@@ -62,7 +66,8 @@ def pagerank(
     state = local_nodes.select("node", F.lit(1.0 / n).alias("rank"))
     previous = None
     for i in range(1, max_iter + 1):
-        r = F.broadcast(state.select(F.col("node").alias("u"), "rank"))
+        r = state.select(F.col("node").alias("u"), "rank")
+        r = F.broadcast(r) if small else r
         flow = transitions.join(r, "u").groupBy("v").agg(F.sum(F.col("p") * F.col("rank")).alias("flow"))
         state = node_ids.join(flow.withColumnRenamed("v", "node"), "node", "left").select(
             "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))).alias("rank")
@@ -78,4 +83,4 @@ def pagerank(
                 if delta is not None and delta < tol:
                     break
             previous = state
-    return state.select("node", "rank").join(F.broadcast(local_nodes), "node")
+    return state.select("node", "rank").join(F.broadcast(local_nodes) if small else local_nodes, "node")

@@ -164,26 +164,31 @@ def _batch_files(batch: DataFrame) -> DataFrame:
 def land_batch_of(trips: DataFrame, batch: DataFrame, lake_dir: str) -> DataFrame:
     """Land the latest delivery of each batch file into the lake; one row per landed file.
 
-    The batch is a catalogue slice (bounded), so its file names are checked for
-    size and broadcast; trip rows are matched on the last segment of their
-    ``source_file`` and never shuffled.
+    A batch is a catalogue slice, so its file names are normally few: they are
+    checked for size and broadcast, and trip rows are matched on the last
+    segment of their ``source_file`` without a shuffle.  A batch past the
+    bound is joined by a shuffle instead.
     """
     chosen = _batch_files(batch).groupBy("file_name", "year").agg(F.max("dataset_id").alias("dataset_id"))
+    named = trips.withColumn("file_name", file_name_of(F.col("source_file"))).where(F.col("source_file").contains("/"))
     local = bounded_rows(chosen)
-    if local is None:
-        raise ValueError("landing batch is too large to broadcast; land it in smaller batches")
-    names = [r["file_name"] for r in local.select("file_name").collect()]
-    candidates = trips.withColumn("file_name", file_name_of(F.col("source_file"))).where(
-        F.col("file_name").isin(names) & F.col("source_file").contains("/")
-    )
+    if local is not None:
+        names = [r["file_name"] for r in local.select("file_name").collect()]
+        candidates = named.where(F.col("file_name").isin(names))
+        files = F.broadcast(local)
+    else:
+        names = None
+        candidates = named.join(chosen.select("file_name"), "file_name", "left_semi")
+        files = chosen
     latest = current_rows(candidates, key="file_name", version="landed_at")
-    landed = latest.join(F.broadcast(local.select("file_name", "year")), "file_name")
-    land_files(landed, lake_dir)
+    land_files(latest.join(files.select("file_name", "year"), "file_name"), lake_dir)
     written = read_lake(trips.sparkSession, lake_dir, names)
+    if names is None:
+        written = written.join(chosen.select("file_name"), "file_name", "left_semi")
     summary = written.groupBy("file_name", "year").agg(
         F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows")
     )
-    return summary.join(F.broadcast(local.select("file_name", "dataset_id")), "file_name").select(
+    return summary.join(files.select("file_name", "dataset_id"), "file_name").select(
         "file_name", "year", "dataset_id", "landed_at", "rows"
     )
 
@@ -263,7 +268,7 @@ def ingest_batch(
     run_id = run_id or f"manual__{logical_date.isoformat()}_{uuid.uuid4().hex[:8]}"
     files = bounded_rows(_batch_files(batch))
     if files is None:
-        raise ValueError("ingest batch is too large to broadcast")
+        files = _store(_batch_files(batch))
     start = time.monotonic()
     landed = _store(land_batch_of(trips, batch, lake_dir))
     elapsed = int(time.monotonic() - start)

@@ -100,3 +100,16 @@ def test_alerts_and_hourly_demand(spark, streamed):
     ).count().collect()
     cap = {(r["h"], r["PULocationID"]): r["count"] for r in delivered}
     assert all(r["trips"] <= cap[(r["hour_start"], r["pickup_zone"])] for r in emitted)
+
+
+def test_streaming_without_broadcast_equals_full_rebuild(spark, tmp_path, monkeypatch):
+    from ridelake.operators import bounded
+
+    monkeypatch.setattr(bounded, "DEFAULT_MAX_BROADCAST_ROWS", 0)
+    root = str(tmp_path)
+    rows = _deliveries()
+    _land(spark, f"{root}/landing", rows, time.time() - 50_000)
+    store = run_incremental_refresh(spark, f"{root}/landing/*/*.parquet", f"{root}/state", f"{root}/ck", max_files_per_trigger=4)
+    batch = with_trip_columns(current_rows(spark.createDataFrame(rows, TRIP_RECORDS)))
+    assert rows_of_spark(store.trips()) == rows_of_spark(normalised(batch))
+    assert rows_of_spark(store.report("popular_locations")) == rows_of_spark(reports.popular_locations_of(batch))
