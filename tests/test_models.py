@@ -78,6 +78,13 @@ def test_zone_clusters_cover_every_zone(spark, tables_dir):
     assert all(0 <= r["peak_hour"] <= 23 for r in rows)
 
 
+def test_zone_clusters_pick_k_by_silhouette(spark, tables_dir):
+    rows = models.zone_demand_clusters(spark, tables_dir).collect()
+    k = len({r["cluster"] for r in rows})
+    assert 2 <= k <= 6
+    assert len({r["silhouette"] for r in rows}) == 1 and -1.0 <= rows[0]["silhouette"] <= 1.0
+
+
 def test_demand_forecast_equals_least_squares_by_hand(spark, tables_dir):
     from ridelake.plans.trips import CURRENT_TRIPS_SQL
     from tests.oracle import duck
