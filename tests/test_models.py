@@ -105,9 +105,20 @@ def test_demand_forecast_equals_least_squares_by_hand(spark, tables_dir):
         slope, intercept = np.polyfit(ts, ys, 1)
         return max(int(np.floor(intercept + slope * (upto + 1) + 0.5)), 0)
 
+    def seasonal(series, target):
+        recent = sum(series.get(t, 0) for t in range(target - 3, target))
+        year_ago = sum(series.get(t, 0) for t in range(target - 15, target - 12))
+        growth = recent / year_ago if year_ago > 0 else 1.0
+        return max(int(np.floor(series.get(target - 12, 0) * growth + 0.5)), 0)
+
     got = {r["pickup_zone"]: r for r in models.demand_forecast(spark, tables_dir).collect()}
     assert set(got) == set(by_zone)
     for zone, series in by_zone.items():
-        assert got[zone]["last_month_trips"] == series.get(hi, 0)
-        assert abs(got[zone]["forecast_trips"] - fit(series, hi)) <= 1
-        assert abs(got[zone]["backtest_forecast"] - fit(series, hi - 1)) <= 1
+        row = got[zone]
+        assert row["last_month_trips"] == series.get(hi, 0)
+        assert abs(row["forecast_trips"] - fit(series, hi)) <= 1
+        assert abs(row["backtest_forecast"] - fit(series, hi - 1)) <= 1
+        assert abs(row["seasonal_forecast"] - seasonal(series, hi + 1)) <= 1
+        best_is_seasonal = row["seasonal_backtest_abs_error"] < row["backtest_abs_error"]
+        assert row["method"] == ("seasonal" if best_is_seasonal else "trend")
+        assert row["best_forecast"] == (row["seasonal_forecast"] if best_is_seasonal else row["forecast_trips"])
