@@ -70,3 +70,31 @@ def _escape(text: str) -> str:
     import re
 
     return re.escape(text)
+
+
+def list_lake_objects(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """A listing of landed files as logical keys: ``object_key, size_bytes, last_modified``.
+
+    Spark's ``binaryFile`` source lists the lake's part files; only the path,
+    length and modification time are selected, so file contents are never
+    read.  Parts of one landed file (``year=<y>/file_name=<f>``) are summed
+    into its key ``source/<y>/<f>``, which is what a lake listing holds.
+    """
+    parts = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(lake_source(lake_dir))
+        .select("path", "length", "modificationTime")
+    )
+    year = F.regexp_extract("path", r"/year=([^/]*)/", 1)
+    name = F.regexp_extract("path", r"/file_name=([^/]*)/", 1)
+    keyed = parts.where((year != "") & (name != "")).select(
+        F.concat(F.lit("source/"), F.url_decode(year), F.lit("/"), F.url_decode(name)).alias("object_key"),
+        "length",
+        "modificationTime",
+    )
+    return keyed.groupBy("object_key").agg(
+        F.sum("length").alias("size_bytes"),
+        F.max("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+    )

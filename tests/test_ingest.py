@@ -141,3 +141,20 @@ def test_latest_year_survives_absurd_folder_names(spark):
     )
     assert ingest.latest_year_of(objects.where("object_key LIKE 'source/2%'")).first()["latest_year"] == 2021
     ingest.latest_year_of(objects).collect()
+
+
+def test_listing_a_landed_lake_feeds_reconciliation_and_latest_year(spark, tables_dir, tmp_path):
+    from ridelake.plans.quality import lake_reconciliation_of
+    from ridelake.sources.lake import list_lake_objects
+
+    lake = str(tmp_path / "lake")
+    landed = ingest.land_batch(spark, tables_dir, ids=[1, 12, 13], lake_dir=lake).collect()
+    listing = list_lake_objects(spark, lake)
+    keys = sorted(r["object_key"] for r in listing.collect())
+    assert keys == sorted(f"source/{r['year']}/{r['file_name']}" for r in landed)
+    assert all(r["size_bytes"] > 0 for r in listing.collect())
+    assert ingest.latest_year_of(listing).first()["latest_year"] == 2020
+    meta = spark.read.parquet(f"{tables_dir}/dataset_meta.parquet").where("id IN (1, 12, 13, 14)")
+    log = spark.createDataFrame([(1, ingest.SUCCESS), (14, ingest.SUCCESS)], "dataset_id bigint, message string")
+    status = {r["id"]: r["status"] for r in lake_reconciliation_of(meta, log, listing).collect()}
+    assert status == {1: "ok", 12: "unlogged_file", 13: "unlogged_file", 14: "missing_file"}
