@@ -20,3 +20,15 @@ def test_cli_passes_months(spark, small_tables_dir, tmp_path):
     cli.main(["trips_for_months", "--tables", small_tables_dir, "--months", "202001,202002", "--result", out])
     months = {r[0] for r in spark.read.parquet(out).select("year_month").distinct().collect()}
     assert months <= {"202001", "202002"}
+
+
+def test_cli_runs_the_streaming_refresh(spark, tmp_path):
+    from ridelake.schemas import TRIP_RECORDS
+    from ridelake.streaming.incremental import TripStateStore
+    from tests.fixtures import golden_records
+
+    landing = tmp_path / "landing"
+    spark.createDataFrame(golden_records(), TRIP_RECORDS).coalesce(1).write.parquet(str(landing / "d1"))
+    state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
+    assert cli.main(["stream_refresh", "--landing", f"{landing}/*/*.parquet", "--state", state, "--checkpoint", ck]) == 0
+    assert TripStateStore(spark, state).trips().count() == 13
