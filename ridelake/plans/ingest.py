@@ -31,8 +31,8 @@ from ridelake.sources.lake import land_files, read_lake
 from ridelake.sources.ledger import append_ledger_table, read_ledger_table
 from ridelake.sources.tables import dataset_log, dataset_meta, lake_objects, trip_records
 
-# Ledger lines written by a fetch, in the order a fetch writes them.
-LINK_EVENT = "link"
+# Ledger messages a fetch writes, exactly as they appear in the ledger (the three
+# patterns match the per-chunk and elapsed-time lines).
 STARTED = "Download & S3 upload started."
 SUCCESS = "S3 upload completed."
 CLOSED = "Download & S3 upload completed."
