@@ -158,3 +158,18 @@ def test_listing_a_landed_lake_feeds_reconciliation_and_latest_year(spark, table
     log = spark.createDataFrame([(1, ingest.SUCCESS), (14, ingest.SUCCESS)], "dataset_id bigint, message string")
     status = {r["id"]: r["status"] for r in lake_reconciliation_of(meta, log, listing).collect()}
     assert status == {1: "ok", 12: "unlogged_file", 13: "unlogged_file", 14: "missing_file"}
+
+
+def test_reports_from_a_landed_lake_equal_reports_from_current_trips(spark, tables_dir, tmp_path):
+    from ridelake.plans import reports
+    from ridelake.plans.trips import current_trips, with_trip_columns
+    from ridelake.schemas import TRIP_RECORDS
+    from tests.oracle import rows_of_spark
+
+    lake = str(tmp_path / "lake")
+    ingest.land_batch(spark, tables_dir, lake_dir=lake)
+    from_lake = with_trip_columns(read_lake(spark, lake).select(*TRIP_RECORDS.fieldNames()))
+    direct = current_trips(spark, tables_dir)
+    assert from_lake.count() == direct.count()
+    assert rows_of_spark(reports.popular_locations_of(from_lake)) == rows_of_spark(reports.popular_locations_of(direct))
+    assert rows_of_spark(reports.average_wait_of(from_lake)) == rows_of_spark(reports.average_wait_of(direct))
