@@ -31,6 +31,10 @@ TRIP_FILE_PREFIX = "fhvhv_tripdata_"
 TRIP_FILE_PATTERN = r"^fhvhv_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$"
 FILE_MONTH_PATTERN = r"_([0-9]{4})-([0-9]{2})\.parquet$"
 
+# Largest number of deliveries of one file for which delivery history counts
+# every delivery in one pass (one count column per delivery number).
+MAX_DELIVERY_COLUMNS = 64
+
 
 def file_month(source_file: Column) -> Column:
     """``yyyyMM`` of the ``YYYY-MM`` in a trip file's name, null if absent."""
@@ -130,12 +134,15 @@ def file_delivery_history_of(records: DataFrame) -> DataFrame:
     """Every delivery of every file with its order, currency and rows changed from the one before.
 
     Rows changed by delivery k are its rows left over after pairing each with
-    an equal row of delivery k - 1 (multiset difference).  Identical rows are
-    first counted per delivery (a map-side aggregate, so a row repeated a
-    million times is one count), then each distinct content gathers its
-    per-delivery counts, a list as long as the file's number of deliveries.
-    Each delivery's changed rows are ``count_k - min(count_k, count_{k-1})``
-    summed over contents; no self-join of the trip rows is needed.
+    an equal row of delivery k - 1 (multiset difference), that is
+    ``count_k - min(count_k, count_{k-1})`` summed over distinct row contents.
+    The delivery index (one row per delivery) is small: when its size checks,
+    it is broadcast and the largest delivery number K is known, so one
+    shuffle groups the rows by (file, content) with one conditional count per
+    delivery number; identical rows combine in the map-side aggregate, so a
+    row repeated a million times stays one count.  Past the bound, rows are
+    first counted per delivery and each content then gathers its per-delivery
+    counts, a list as long as its file's deliveries.
     """
     deliveries = records.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
     order = Window.partitionBy("source_file").orderBy("landed_at")
@@ -146,22 +153,40 @@ def file_delivery_history_of(records: DataFrame) -> DataFrame:
         F.row_number().over(order).cast("int").alias("delivery"),
         (F.col("landed_at") == F.max("landed_at").over(Window.partitionBy("source_file"))).alias("current"),
     )
-    local = bounded_rows(numbered.select("source_file", "landed_at", "delivery"))
-    index = F.broadcast(local) if local is not None else numbered.select("source_file", "landed_at", "delivery")
     content = list(RAW_TRIP_COLUMNS)
-    counts = (
-        records.groupBy("source_file", "landed_at", *content)
-        .agg(F.count(F.lit(1)).alias("__c"))
-        .join(index, ["source_file", "landed_at"])
-    )
-    per_content = counts.groupBy("source_file", *content).agg(
-        F.map_from_entries(F.collect_list(F.struct("delivery", "__c"))).alias("__m")
-    )
-    exploded = per_content.select("source_file", "__m", F.explode("__m").alias("delivery", "__c"))
-    before = F.coalesce(F.element_at(F.col("__m"), F.col("delivery") - 1), F.lit(0))
-    changed = exploded.groupBy("source_file", "delivery").agg(
-        F.sum(F.col("__c") - F.least(F.col("__c"), before)).alias("__changed")
-    )
+    local = bounded_rows(numbered.select("source_file", "landed_at", "delivery"))
+    most = (local.agg(F.max("delivery")).first()[0] or 0) if local is not None else None
+    if most is not None and most <= MAX_DELIVERY_COLUMNS:
+        tagged = records.join(F.broadcast(local), ["source_file", "landed_at"])
+        per_content = tagged.groupBy("source_file", *content).agg(
+            *[F.count(F.when(F.col("delivery") == k, 1)).alias(f"__c{k}") for k in range(1, most + 1)]
+        )
+        per_file = per_content.groupBy("source_file").agg(
+            *[
+                F.sum(F.col(f"__c{k}") - F.least(F.col(f"__c{k}"), F.col(f"__c{k - 1}"))).alias(f"__d{k}")
+                for k in range(2, most + 1)
+            ]
+        )
+        pairs = [F.struct(F.lit(k).alias("delivery"), F.col(f"__d{k}").alias("__changed")) for k in range(2, most + 1)]
+        changed = (
+            per_file.select("source_file", F.explode(F.array(*pairs)).alias("__p")).select("source_file", "__p.*")
+            if pairs
+            else per_file.select("source_file", F.lit(None).cast("int").alias("delivery"), F.lit(None).cast("long").alias("__changed"))
+        )
+    else:
+        counts = (
+            records.groupBy("source_file", "landed_at", *content)
+            .agg(F.count(F.lit(1)).alias("__c"))
+            .join(numbered.select("source_file", "landed_at", "delivery"), ["source_file", "landed_at"])
+        )
+        per_content = counts.groupBy("source_file", *content).agg(
+            F.map_from_entries(F.collect_list(F.struct("delivery", "__c"))).alias("__m")
+        )
+        exploded = per_content.select("source_file", "__m", F.explode("__m").alias("delivery", "__c"))
+        before = F.coalesce(F.element_at(F.col("__m"), F.col("delivery") - 1), F.lit(0))
+        changed = exploded.groupBy("source_file", "delivery").agg(
+            F.sum(F.col("__c") - F.least(F.col("__c"), before)).alias("__changed")
+        )
     out = numbered.join(changed, ["source_file", "delivery"], "left")
     return out.select(
         "source_file",

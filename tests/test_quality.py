@@ -102,3 +102,9 @@ def test_rebuild_touched_months_overwrites_only_those_partitions(spark, tables_d
     got = rows_of_spark(quality.rebuild_touched_months(spark, tables_dir, output_dir=out))
     folders = sorted(os.listdir(os.path.join(out, "trips")))
     assert sorted(f"year_month={r[0]}" for r in got) == [f for f in folders if f.startswith("year_month=")]
+
+
+def test_file_delivery_history_gathering_path_equals_brute_force(spark, odd_tables_dir, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_DELIVERY_COLUMNS", 1)
+    got = sorted(tuple(r) for r in quality.file_delivery_history(spark, odd_tables_dir).collect())
+    assert got == _brute_force_history(duck(odd_tables_dir))
