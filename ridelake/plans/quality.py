@@ -156,7 +156,10 @@ def file_delivery_history_of(records: DataFrame) -> DataFrame:
     content = list(RAW_TRIP_COLUMNS)
     local = bounded_rows(numbered.select("source_file", "landed_at", "delivery"))
     most = (local.agg(F.max("delivery")).first()[0] or 0) if local is not None else None
-    if most is not None and most <= MAX_DELIVERY_COLUMNS:
+    if most is not None and most < 2:
+        # No file was delivered twice, so no row can have changed.
+        changed = local.select("source_file", "delivery", F.lit(None).cast("long").alias("__changed")).where(F.lit(False))
+    elif most is not None and most <= MAX_DELIVERY_COLUMNS:
         tagged = records.join(F.broadcast(local), ["source_file", "landed_at"])
         per_content = tagged.groupBy("source_file", *content).agg(
             *[F.count(F.when(F.col("delivery") == k, 1)).alias(f"__c{k}") for k in range(1, most + 1)]
@@ -168,11 +171,7 @@ def file_delivery_history_of(records: DataFrame) -> DataFrame:
             ]
         )
         pairs = [F.struct(F.lit(k).alias("delivery"), F.col(f"__d{k}").alias("__changed")) for k in range(2, most + 1)]
-        changed = (
-            per_file.select("source_file", F.explode(F.array(*pairs)).alias("__p")).select("source_file", "__p.*")
-            if pairs
-            else per_file.select("source_file", F.lit(None).cast("int").alias("delivery"), F.lit(None).cast("long").alias("__changed"))
-        )
+        changed = per_file.select("source_file", F.explode(F.array(*pairs)).alias("__p")).select("source_file", "__p.*")
     else:
         counts = (
             records.groupBy("source_file", "landed_at", *content)

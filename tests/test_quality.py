@@ -108,3 +108,18 @@ def test_file_delivery_history_gathering_path_equals_brute_force(spark, odd_tabl
     monkeypatch.setattr(quality, "MAX_DELIVERY_COLUMNS", 1)
     got = sorted(tuple(r) for r in quality.file_delivery_history(spark, odd_tables_dir).collect())
     assert got == _brute_force_history(duck(odd_tables_dir))
+
+
+def test_file_delivery_history_with_single_deliveries(spark, tmp_path):
+    T = dt.datetime
+    rows = [
+        trip_row("HV0003", T(2021, 5, 1, 8), T(2021, 5, 1, 8, 5), 4, "source/2021/fhvhv_tripdata_2021-05.parquet", T(2022, 1, 1)),
+        trip_row("HV0003", T(2021, 5, 1, 8), T(2021, 5, 1, 8, 5), 4, "source/2021/fhvhv_tripdata_2021-05.parquet", T(2022, 1, 1)),
+        trip_row("HV0005", T(2021, 6, 1, 8), None, 4, "source/2021/fhvhv_tripdata_2021-06.parquet", T(2022, 2, 1)),
+    ]
+    folder = write_tables(spark, str(tmp_path), rows)
+    got = sorted(tuple(r) for r in quality.file_delivery_history(spark, folder).collect())
+    assert got == [
+        ("source/2021/fhvhv_tripdata_2021-05.parquet", T(2022, 1, 1), 2, 1, True, None),
+        ("source/2021/fhvhv_tripdata_2021-06.parquet", T(2022, 2, 1), 1, 1, True, None),
+    ]
