@@ -45,8 +45,8 @@ def completed(trips: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the current trips and their derived columns, used
-# as the opening of each job's reference query.  ``ROUND2(x)`` in the queries
-# below stands for rounding x's shortest decimal text to 2 places.
+# as the opening of each job's reference query; ``round2_sql`` below writes
+# the 2-decimal rounding of a value's shortest decimal text.
 CURRENT_TRIPS_SQL = """
 WITH latest AS (
   SELECT source_file, max(landed_at) AS landed_at FROM trip_records GROUP BY source_file
