@@ -99,7 +99,9 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         F.slice("shared", 1, F.col("room")),
         lambda x, i: F.struct(x["hash"].alias("hash"), (F.col("n") - F.col("own") - i).alias("left")),
     )
-    return ordered.select("node", "n", "own", prefix.alias("prefix")).withColumn("group", F.xxhash64("n", "prefix"))
+    # A shingle that no other node has makes the whole prefix the node's own.
+    group = F.when(F.col("own") == 0, F.xxhash64("n", "prefix")).otherwise(F.col("node"))
+    return ordered.select("node", "n", "own", prefix.alias("prefix")).withColumn("group", group)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
