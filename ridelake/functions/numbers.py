@@ -24,7 +24,7 @@ def round_ratio_half_away(numerator: Column, denominator: Column) -> Column:
     """
     num = numerator.cast("long")
     den = denominator.cast("long")
-    magnitude = F.floor((F.abs(num) * 2 + den) / (den * 2))
+    magnitude = F.call_function("div", F.abs(num) * 2 + den, den * 2)
     signed = F.when(num < 0, -magnitude).otherwise(magnitude)
     return F.when(den > 0, signed.cast("double"))
 

@@ -51,16 +51,11 @@ def pagerank(
     n = local_nodes.count()
     if n == 0:
         return local_nodes.select("node", F.lit(0.0).alias("rank"), "out_w", "in_w")
-    # A node without out-edges spreads its rank evenly over all nodes; those
-    # rows are added to the transition table, so one iteration is a single
-    # join with the broadcast rank vector and one aggregate.
-    dangling = local_nodes.where(F.col("out_w") == 0).select(F.col("node").alias("u"))
-    spread = dangling.join(local_nodes.select(F.col("node").alias("v")), how="inner", on=F.lit(True))
+    # A node without out-edges spreads its rank evenly over all nodes.  That
+    # only adds the same amount to every start value, which scales all ranks
+    # alike, so it is left out here and the ranks are scaled to one at the end.
     transitions = (
-        w.join(out_w, "u")
-        .select("u", "v", (F.col("w") / F.col("out_w")).alias("p"))
-        .unionByName(spread.select("u", "v", F.lit(1.0 / n).alias("p")))
-        .checkpoint(eager=True)
+        w.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_w")).alias("p")).checkpoint(eager=True)
     )
     node_ids = local_nodes.select("node")
     state = local_nodes.select("node", F.lit(1.0 / n).alias("rank"))
@@ -83,4 +78,7 @@ def pagerank(
                 if delta is not None and delta < tol:
                     break
             previous = state
-    return state.select("node", "rank").join(F.broadcast(local_nodes) if small else local_nodes, "node")
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} iterations; raise max_iter or tol")
+    total = state.agg(F.sum("rank")).first()[0]
+    return state.select("node", (F.col("rank") / total).alias("rank")).join(F.broadcast(local_nodes) if small else local_nodes, "node")

@@ -18,6 +18,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -161,30 +162,27 @@ def _batch_files(batch: DataFrame) -> DataFrame:
     )
 
 
-def land_batch_of(trips: DataFrame, batch: DataFrame, lake_dir: str) -> DataFrame:
-    """Land the latest delivery of each batch file into the lake; one row per landed file.
+def land_batch_of(trips: DataFrame, batch: DataFrame, lake_dir: str, keyed_only: bool = False) -> DataFrame:
+    """Land the latest delivery of each batch file into the lake; one row per file that ``trips`` has.
 
     A batch is a catalogue slice, so its file names are normally few: they are
     checked for size and broadcast, and trip rows are matched on the last
     segment of their ``source_file`` without a shuffle.  A batch past the
-    bound is joined by a shuffle instead.
+    bound is joined by a shuffle instead.  A file that ``trips`` lacks gives no
+    row, also when the lake has an earlier copy.  ``keyed_only`` leaves out
+    rows whose ``source_file`` has no folder.
     """
     chosen = _batch_files(batch).groupBy("file_name", "year").agg(F.max("dataset_id").alias("dataset_id"))
-    named = trips.withColumn("file_name", file_name_of(F.col("source_file"))).where(F.col("source_file").contains("/"))
+    named = trips.withColumn("file_name", file_name_of(F.col("source_file")))
+    if keyed_only:
+        named = named.where(F.col("source_file").contains("/"))
     local = bounded_rows(chosen)
-    if local is not None:
-        names = [r["file_name"] for r in local.select("file_name").collect()]
-        candidates = named.where(F.col("file_name").isin(names))
-        files = F.broadcast(local)
-    else:
-        names = None
-        candidates = named.join(chosen.select("file_name"), "file_name", "left_semi")
-        files = chosen
+    files = chosen if local is None else F.broadcast(local)
+    candidates = named.join(files.select("file_name"), "file_name", "left_semi")
     latest = current_rows(candidates, key="file_name", version="landed_at")
     land_files(latest.join(files.select("file_name", "year"), "file_name"), lake_dir)
-    written = read_lake(trips.sparkSession, lake_dir, names)
-    if names is None:
-        written = written.join(chosen.select("file_name"), "file_name", "left_semi")
+    found = candidates.select("file_name").distinct()
+    written = read_lake(trips.sparkSession, lake_dir).join(found, "file_name", "left_semi")
     summary = written.groupBy("file_name", "year").agg(
         F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows")
     )
@@ -249,6 +247,19 @@ def read_ledger(spark: SparkSession, ledger_dir: str, table: str | None = None)
     return read_ledger_table(spark, ledger_dir, table, DATASET_LOG)
 
 
+def known_log(spark: SparkSession, tables_dir: str, ledger_dir: str | None) -> DataFrame:
+    """The fetch ledger with what earlier runs appended to ``ledger_dir``, so that each run goes on from the last."""
+    log = dataset_log(spark, tables_dir)
+    if ledger_dir is None:
+        return log
+    try:
+        return log.unionByName(read_ledger(spark, ledger_dir))
+    except AnalysisException as error:  # nothing was appended there yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return log
+
+
 def ingest_batch(
     spark: SparkSession,
     trips: DataFrame,
@@ -343,7 +354,7 @@ def land_batch(
     if ids is not None:
         meta = meta.where(F.col("id").isin(list(ids)))
     lake = lake_dir or new_output_dir(spark, "lake")
-    return _store(land_batch_of(trip_records(spark, tables_dir), meta, lake))
+    return _store(land_batch_of(trip_records(spark, tables_dir), meta, lake, keyed_only=True))
 
 
 def daily_ingest(
@@ -355,7 +366,7 @@ def daily_ingest(
 ) -> DataFrame:
     """One daily run: cursor, next ``num`` files, land the available ones, append ledger events."""
     out = new_output_dir(spark, "daily_ingest")
-    batch = next_batch_of(dataset_meta(spark, tables_dir), dataset_log(spark, tables_dir), num)
+    batch = next_batch_of(dataset_meta(spark, tables_dir), known_log(spark, tables_dir, ledger_dir), num)
     result, _ = ingest_batch(
         spark, trip_records(spark, tables_dir), batch, lake_dir or f"{out}/lake", ledger_dir or f"{out}/ledger"
     )
@@ -371,7 +382,7 @@ def audit_batch(
 ) -> DataFrame:
     """Ledger events of the next batch, appended after its files were landed."""
     out = new_output_dir(spark, "audit_batch")
-    batch = next_batch_of(dataset_meta(spark, tables_dir), dataset_log(spark, tables_dir), num)
+    batch = next_batch_of(dataset_meta(spark, tables_dir), known_log(spark, tables_dir, ledger_dir), num)
     _, events = ingest_batch(
         spark, trip_records(spark, tables_dir), batch, lake_dir or f"{out}/lake", ledger_dir or f"{out}/ledger"
     )
@@ -387,7 +398,7 @@ def retry_failed_fetches(
 ) -> DataFrame:
     """Fetch again the lowest catalogue files that never landed; returns the chosen rows."""
     out = new_output_dir(spark, "retry_failed_fetches")
-    batch = _store(retry_batch_of(dataset_meta(spark, tables_dir), dataset_log(spark, tables_dir), num))
+    batch = _store(retry_batch_of(dataset_meta(spark, tables_dir), known_log(spark, tables_dir, ledger_dir), num))
     ingest_batch(spark, trip_records(spark, tables_dir), batch, lake_dir or f"{out}/lake", ledger_dir or f"{out}/ledger")
     return batch
 

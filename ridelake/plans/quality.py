@@ -49,7 +49,7 @@ def file_month(source_file: Column) -> Column:
 
 def catalogue_check_of(meta: DataFrame) -> DataFrame:
     """Catalogue rows with problems and the sorted list of their issue codes."""
-    name = F.trim(file_name_of(F.col("dataset_link")))
+    name = F.regexp_replace(file_name_of(F.col("dataset_link")), r"^\s+|\s+\z", "")
     repeated = meta.groupBy("dataset_link").agg(F.count(F.lit(1)).alias("__copies"))
     ids = meta.select((F.col("id") + 1).alias("id")).distinct().withColumn("__has_previous", F.lit(True))
     flagged = meta.join(repeated, "dataset_link", "left").join(ids, "id", "left")
