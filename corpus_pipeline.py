@@ -16,6 +16,7 @@ from ridelake.llm.secret_scan import redacted
 from ridelake.llm.source_mix import mixed_sources
 from ridelake.llm.tables import unused_name, written
 from ridelake.llm.toxicity import with_toxicity
+from ridelake.operators.bounded import join_small
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """The document with the smallest id of every group of near-duplicates (80% of five-word shingles)."""
     groups = near_duplicates(docs)
     copies = groups.where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return join_small(docs, copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
