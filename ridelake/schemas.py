@@ -6,7 +6,6 @@ tolerates files whose integer widths differ.
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     LongType,
@@ -103,5 +102,3 @@ REPORT_HEADERS = {
     "share_change": "share_var(%p)",
     "rank_change": "rank_var",
 }
-
-BOOLEAN = BooleanType()
