@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.trips import wall_clock
+from ridelake.functions.trips import month_key, wall_clock
 from ridelake.operators.bounded import bounded_collect
 
 
@@ -42,3 +42,20 @@ def current_rows(
         # the bound reaches the scan and skips row groups of old deliveries.
         rows = rows.where(F.col(version) >= wall_clock(min(times)))
     return rows.join(F.broadcast(local), [key, version], "left_semi")
+
+
+def with_earlier_max(deliveries: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` among deliveries with an earlier ``landed_at``, null if there are none.
+
+    Running maxima are taken within each landing month and over the months, so
+    no task orders all deliveries.
+    """
+    month = month_key(F.col("landed_at")).alias("__month")
+    times = deliveries.groupBy(month, "landed_at").agg(F.max(value).alias("__value"))
+    earlier_months = Window.orderBy("__month").rowsBetween(Window.unboundedPreceding, -1)
+    months = times.groupBy("__month").agg(F.max("__value").alias("__value")).select(
+        "__month", F.max("__value").over(earlier_months).alias("__before_month")
+    )
+    earlier_times = Window.partitionBy("__month").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.max("__value").over(earlier_times), F.col("__before_month"))
+    return deliveries.join(times.join(months, "__month").select("landed_at", before.alias(name)), "landed_at", "left")

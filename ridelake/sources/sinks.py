@@ -1,8 +1,8 @@
 """Writing tables and reports.
 
-* The normalised trip table is written month-partitioned with no shuffle: an
-  input split of a monthly file holds mostly one month, so each task writes
-  few partitions.  ``maxRecordsPerFile`` bounds file sizes at any scale.
+* The normalised trip table is written month-partitioned after a rebalance by
+  month, so a month has few files however many input splits hold its rows.
+  Adaptive execution splits large months over several tasks.
 * Small reports are written as one CSV file with the published header.
 * The per-trip export is written as a bounded number of balanced CSV shards.
 """
@@ -21,7 +21,8 @@ MAX_RECORDS_PER_FILE = 5_000_000
 def write_partitioned_trips(df: DataFrame, path: str, partition: str = "year_month") -> None:
     """Overwrite a Parquet table partitioned by ``partition``; null goes to its own folder."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(partition)
         .parquet(path)
@@ -31,7 +32,8 @@ def write_partitioned_trips(df: DataFrame, path: str, partition: str = "year_mon
 def overwrite_partitions(df: DataFrame, path: str, partition: str = "year_month") -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(partition)

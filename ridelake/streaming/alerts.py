@@ -2,7 +2,8 @@
 
 Every landing file is folded into a small delivery index (one row per landing
 file: source file, delivery time, rows, request months), written per file
-with dynamic overwrite so a replayed batch changes nothing.  The alert table
+content with dynamic overwrite, so neither a replayed batch nor a file landed
+again under another name changes anything.  The alert table
 is then recomputed from the index, which holds metadata only: one row per
 delivery with its touched months, whether it re-delivers an earlier file and
 whether it is late, that is named for a month older than a file delivered
@@ -17,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ridelake.functions.trips import month_key
+from ridelake.operators.deliveries import with_earlier_max
 from ridelake.plans.quality import file_month
-from ridelake.streaming.incremental import delivery_stream
+from ridelake.streaming.incremental import delivery_stream, distinct_files
 
 INDEX_SCHEMA = StructType(
     [
@@ -37,12 +39,8 @@ def delivery_alerts_of(index: DataFrame) -> DataFrame:
         F.sum("rows").alias("rows"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("months")))).alias("touched_months"),
     ).withColumn("file_month", file_month(F.col("source_file")))
-    # One row per delivery time; the running maximum runs over metadata only.
-    by_time = deliveries.groupBy("landed_at").agg(F.max("file_month").alias("__m"))
-    before = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    newest_before = by_time.select("landed_at", F.max("__m").over(before).alias("__newest_before"))
     first = Window.partitionBy("source_file")
-    return deliveries.join(newest_before, "landed_at").select(
+    return with_earlier_max(deliveries, "file_month", "__newest_before").select(
         "source_file",
         "landed_at",
         "touched_months",
@@ -71,7 +69,7 @@ class DeliveryAlerts:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold a micro-batch into the index and recompute the alerts."""
         month = month_key(F.col("request_datetime"))
-        per_file = batch.groupBy(F.sha2(F.input_file_name(), 256).alias("file_key"), "source_file", "landed_at").agg(
+        per_file = distinct_files(batch).groupBy("file_key", "source_file", "landed_at").agg(
             F.count(F.lit(1)).alias("rows"),
             F.array_sort(F.collect_set(month)).alias("months"),
         )

@@ -1,3 +1,4 @@
+import collections
 import datetime as dt
 import glob
 import os
@@ -82,7 +83,7 @@ def test_emptied_month_disappears(streamed):
     assert "201806" not in months and "201807" in months
 
 
-def test_alerts_and_hourly_demand(spark, streamed):
+def test_alerts(spark, streamed):
     _, _, landing, root = streamed
     alerts = run_delivery_alerts(spark, f"{landing}/*/*.parquet", f"{root}/alerts", f"{root}/alerts-ck").alerts()
     got = {(r["source_file"], r["landed_at"]): r for r in alerts.collect()}
@@ -90,16 +91,6 @@ def test_alerts_and_hourly_demand(spark, streamed):
     assert late["late"] and not late["redelivery"] and late["touched_months"] == ["201911"]
     again = got[("source/2018/fhvhv_tripdata_2018-06.parquet", T(2023, 3, 1))]
     assert again["redelivery"] and again["touched_months"] == ["201807"]
-    hourly = run_hourly_demand(spark, f"{landing}/*/*.parquet", f"{root}/hourly", f"{root}/hourly-ck", lateness="2 hours")
-    assert {c for c in hourly.columns} == {"hour_start", "hour_end", "pickup_zone", "trips"}
-    emitted = hourly.collect()
-    assert emitted
-    # A closed hour never counts more trips than were delivered for it.
-    delivered = spark.read.parquet(f"{landing}/*/*.parquet").groupBy(
-        F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("h"), "PULocationID"
-    ).count().collect()
-    cap = {(r["h"], r["PULocationID"]): r["count"] for r in delivered}
-    assert all(r["trips"] <= cap[(r["hour_start"], r["pickup_zone"])] for r in emitted)
 
 
 def test_streaming_without_broadcast_equals_full_rebuild(spark, tmp_path, monkeypatch):
@@ -113,3 +104,59 @@ def test_streaming_without_broadcast_equals_full_rebuild(spark, tmp_path, monkey
     batch = with_trip_columns(current_rows(spark.createDataFrame(rows, TRIP_RECORDS)))
     assert rows_of_spark(store.trips()) == rows_of_spark(normalised(batch))
     assert rows_of_spark(store.report("popular_locations")) == rows_of_spark(reports.popular_locations_of(batch))
+
+
+STATUSES = ("closed", "open", "late")
+
+
+def _expected_demand(rows, lateness=dt.timedelta(hours=2)):
+    """Closed, open and late trips per hour and zone, by going through the deliveries in order."""
+    names = TRIP_RECORDS.fieldNames()
+    rows = [dict(zip(names, r, strict=True)) for r in rows]
+    latest = {r["source_file"]: max(x["landed_at"] for x in rows if x["source_file"] == r["source_file"]) for r in rows}
+    newest = max(r["pickup_datetime"] for r in rows)
+    out = {status: collections.Counter() for status in STATUSES}
+    for r in rows:
+        if r["landed_at"] < latest[r["source_file"]]:
+            continue
+        start = r["pickup_datetime"].replace(minute=0, second=0, microsecond=0)
+        closes = start + dt.timedelta(hours=1) + lateness
+        seen = [x["pickup_datetime"] for x in rows if x["landed_at"] < r["landed_at"]]
+        status = "late" if seen and closes <= max(seen) else "closed" if closes <= newest else "open"
+        out[status][(start, r["PULocationID"])] += 1
+    return out
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 20])
+def test_hourly_demand_is_the_same_for_any_batch_size(spark, tmp_path, files_per_trigger):
+    rows, root = _deliveries(), str(tmp_path)
+    march = "source/2023/fhvhv_tripdata_2023-03.parquet"
+    for day in (1, 31):
+        rows.append(trip_row("HV0003", T(2023, 3, day, 9), T(2023, 3, day, 9, 2), 5, march, T(2023, 5, 1)))
+    _land(spark, f"{root}/landing", rows, time.time() - 50_000)
+    demand = run_hourly_demand(
+        spark, f"{root}/landing/*/*.parquet", f"{root}/state", f"{root}/ck", max_files_per_trigger=files_per_trigger
+    )
+    got = {s: {(r["hour_start"], r["pickup_zone"]): r["trips"] for r in demand.demand(s).collect()} for s in STATUSES}
+    assert got == _expected_demand(rows)
+    assert all(got.values())
+    current = current_rows(spark.createDataFrame(rows, TRIP_RECORDS)).count()
+    assert sum(n for counts in got.values() for n in counts.values()) == current
+
+
+def test_repeated_files_count_once_and_part_files_all_count(spark, tmp_path):
+    """A delivery in two part files, seen in different batches, and a copy of each under another name."""
+    source, at = "source/2021/fhvhv_tripdata_2021-05.parquet", T(2022, 1, 1)
+    rows = [trip_row("HV0003", T(2021, 5, d, 8), T(2021, 5, d, 8, 5), d, source, at) for d in range(1, 7)]
+    root, clock = str(tmp_path), time.time() - 50_000
+    for i, part in enumerate([rows[:4], rows[4:], rows[:4], rows[4:]]):
+        folder = f"{root}/landing/part{i}"
+        spark.createDataFrame(part, TRIP_RECORDS).coalesce(1).write.parquet(folder)
+        for path in glob.glob(f"{folder}/*.parquet"):
+            os.utime(path, (clock + i, clock + i))
+    landing = f"{root}/landing/*/*.parquet"
+    for files in (1, 4):
+        store = run_incremental_refresh(spark, landing, f"{root}/state{files}", f"{root}/ck{files}", files)
+        assert store.trips().count() == store.index().agg(F.sum("rows")).first()[0] == len(rows)
+        alerts = run_delivery_alerts(spark, landing, f"{root}/alerts{files}", f"{root}/alerts-ck{files}", files).alerts()
+        assert [r["rows"] for r in alerts.collect()] == [len(rows)]
