@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridelake.config import new_output_dir
 from ridelake.functions.links import file_name_of, lake_target, year_of_file_name
 from ridelake.functions.trips import company, month_index, month_key, month_key_of_index, wait_seconds, wall_clock
-from ridelake.operators.bounded import bounded_rows
+from ridelake.operators.bounded import bounded_rows, join_small
 from ridelake.operators.deliveries import current_rows
 from ridelake.plans.analyses import wait_outlier_counts_of
 from ridelake.plans.ingest import SUCCESS
@@ -31,10 +31,6 @@ TRIP_FILE_PREFIX = "fhvhv_tripdata_"
 TRIP_FILE_PATTERN = r"^fhvhv_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$"
 FILE_MONTH_PATTERN = r"_([0-9]{4})-([0-9]{2})\.parquet$"
 
-# Largest number of deliveries of one file for which delivery history counts
-# every delivery in one pass (one count column per delivery number).
-MAX_DELIVERY_COLUMNS = 64
-
 
 def file_month(source_file: Column) -> Column:
     """``yyyyMM`` of the ``YYYY-MM`` in a trip file's name, null if absent."""
@@ -136,13 +132,9 @@ def file_delivery_history_of(records: DataFrame) -> DataFrame:
     Rows changed by delivery k are its rows left over after pairing each with
     an equal row of delivery k - 1 (multiset difference), that is
     ``count_k - min(count_k, count_{k-1})`` summed over distinct row contents.
-    The delivery index (one row per delivery) is small: when its size checks,
-    it is broadcast and the largest delivery number K is known, so one
-    shuffle groups the rows by (file, content) with one conditional count per
-    delivery number; identical rows combine in the map-side aggregate, so a
-    row repeated a million times stays one count.  Past the bound, rows are
-    first counted per delivery and each content then gathers its per-delivery
-    counts, a list as long as its file's deliveries.
+    Rows are first counted per delivery, so a row repeated a million times is one
+    count, and each content then gathers its counts, a list as long as its
+    file's deliveries.
     """
     deliveries = records.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
     order = Window.partitionBy("source_file").orderBy("landed_at")
@@ -154,38 +146,19 @@ def file_delivery_history_of(records: DataFrame) -> DataFrame:
         (F.col("landed_at") == F.max("landed_at").over(Window.partitionBy("source_file"))).alias("current"),
     )
     content = list(RAW_TRIP_COLUMNS)
-    local = bounded_rows(numbered.select("source_file", "landed_at", "delivery"))
-    most = (local.agg(F.max("delivery")).first()[0] or 0) if local is not None else None
-    if most is not None and most < 2:
-        # No file was delivered twice, so no row can have changed.
-        changed = local.select("source_file", "delivery", F.lit(None).cast("long").alias("__changed")).where(F.lit(False))
-    elif most is not None and most <= MAX_DELIVERY_COLUMNS:
-        tagged = records.join(F.broadcast(local), ["source_file", "landed_at"])
-        per_content = tagged.groupBy("source_file", *content).agg(
-            *[F.count(F.when(F.col("delivery") == k, 1)).alias(f"__c{k}") for k in range(1, most + 1)]
-        )
-        per_file = per_content.groupBy("source_file").agg(
-            *[
-                F.sum(F.col(f"__c{k}") - F.least(F.col(f"__c{k}"), F.col(f"__c{k - 1}"))).alias(f"__d{k}")
-                for k in range(2, most + 1)
-            ]
-        )
-        pairs = [F.struct(F.lit(k).alias("delivery"), F.col(f"__d{k}").alias("__changed")) for k in range(2, most + 1)]
-        changed = per_file.select("source_file", F.explode(F.array(*pairs)).alias("__p")).select("source_file", "__p.*")
-    else:
-        counts = (
-            records.groupBy("source_file", "landed_at", *content)
-            .agg(F.count(F.lit(1)).alias("__c"))
-            .join(numbered.select("source_file", "landed_at", "delivery"), ["source_file", "landed_at"])
-        )
-        per_content = counts.groupBy("source_file", *content).agg(
-            F.map_from_entries(F.collect_list(F.struct("delivery", "__c"))).alias("__m")
-        )
-        exploded = per_content.select("source_file", "__m", F.explode("__m").alias("delivery", "__c"))
-        before = F.coalesce(F.element_at(F.col("__m"), F.col("delivery") - 1), F.lit(0))
-        changed = exploded.groupBy("source_file", "delivery").agg(
-            F.sum(F.col("__c") - F.least(F.col("__c"), before)).alias("__changed")
-        )
+    counts = join_small(
+        records.groupBy("source_file", "landed_at", *content).agg(F.count(F.lit(1)).alias("__c")),
+        numbered.select("source_file", "landed_at", "delivery"),
+        ["source_file", "landed_at"],
+    )
+    per_content = counts.groupBy("source_file", *content).agg(
+        F.map_from_entries(F.collect_list(F.struct("delivery", "__c"))).alias("__m")
+    )
+    exploded = per_content.select("source_file", "__m", F.explode("__m").alias("delivery", "__c"))
+    before = F.coalesce(F.element_at(F.col("__m"), F.col("delivery") - 1), F.lit(0))
+    changed = exploded.groupBy("source_file", "delivery").agg(
+        F.sum(F.col("__c") - F.least(F.col("__c"), before)).alias("__changed")
+    )
     out = numbered.join(changed, ["source_file", "delivery"], "left")
     return out.select(
         "source_file",
@@ -248,11 +221,9 @@ def trips_for_months_of(trips: DataFrame, months: Sequence[str] | None) -> DataF
     ranges = None
     for m in months:
         if len(m) == 6 and m.isdigit() and 1 <= int(m[4:]) <= 12:
-            start = dt.datetime(int(m[:4]), int(m[4:]), 1)
-            end = dt.datetime(start.year + (start.month == 12), start.month % 12 + 1, 1)
-            cond = (F.col("request_datetime") >= wall_clock(start)) & (
-                F.col("request_datetime") < wall_clock(end)
-            )
+            start = F.make_timestamp_ntz(*map(F.lit, (int(m[:4]), int(m[4:]), 1, 0, 0, 0)))
+            end = start + F.expr("INTERVAL 1 MONTH")
+            cond = (F.col("request_datetime") >= start) & (F.col("request_datetime") < end)
             ranges = cond if ranges is None else ranges | cond
     rows = trips if ranges is None else trips.where(ranges)
     return normalised(rows.where(F.col("year_month").isin(months)))
@@ -276,16 +247,17 @@ def lake_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split current trips into a clean table and a quarantine table, and count both per file.
 
-    One pass writes both tables: rows go to ``checked/status=clean`` or
-    ``checked/status=quarantine`` (with their reason).  The counts are then
-    read from what was written.
+    Accepted rows go to ``clean`` and the others, with their reason, to
+    ``quarantine``.  The counts are then read from what was written.
     """
     out = output_dir or new_output_dir(spark, "trip_quarantine")
     rows = current_rows(trip_records(spark, tables_dir)).withColumn("reason", quarantine_reason())
-    status = F.when(F.col("reason") == "ok", "clean").otherwise("quarantine")
-    rows.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{out}/checked")
-    written = spark.read.parquet(f"{out}/checked")
-    return written.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    accepted = F.col("reason") == "ok"
+    rows.where(accepted).drop("reason").write.mode("overwrite").parquet(f"{out}/clean")
+    rows.where(~accepted).write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean = spark.read.schema(TRIP_RECORDS).parquet(f"{out}/clean").select("source_file", F.lit("ok").alias("reason"))
+    quarantined = spark.read.schema(rows.schema).parquet(f"{out}/quarantine").select("source_file", "reason")
+    return clean.union(quarantined).groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def duplicate_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,8 +73,8 @@ def test_quarantine_writes_clean_and_quarantined_tables(spark, tmp_path):
     got = dict(((r["reason"], r["rows"]) for r in quality.trip_quarantine(spark, folder, out).collect()))
     assert got == {"ok": 2, "unknown_company": 1, "no_request_time": 1, "no_pickup_zone": 1,
                    "no_on_scene_time": 1, "negative_wait": 1}
-    clean = spark.read.parquet(f"{out}/checked/status=clean")
-    quarantined = spark.read.parquet(f"{out}/checked/status=quarantine")
+    clean = spark.read.parquet(f"{out}/clean")
+    quarantined = spark.read.parquet(f"{out}/quarantine")
     assert clean.count() == 2 and quarantined.count() == 5
     assert "reason" in quarantined.columns
 
@@ -87,6 +87,7 @@ def test_trips_for_months_filters_and_empty_list(spark, tables_dir):
     ).fetchall()
     assert picked.count() == len(want)
     assert quality.trips_for_months(spark, tables_dir, []).count() == 0
+    assert quality.trips_for_months(spark, tables_dir, ["999912", "000001"]).count() == 0
 
 
 def test_trips_for_months_pushes_a_time_range_into_the_scan(spark, tables_dir):
@@ -104,12 +105,6 @@ def test_rebuild_touched_months_overwrites_only_those_partitions(spark, tables_d
     assert sorted(f"year_month={r[0]}" for r in got) == [f for f in folders if f.startswith("year_month=")]
 
 
-def test_file_delivery_history_gathering_path_equals_brute_force(spark, odd_tables_dir, monkeypatch):
-    monkeypatch.setattr(quality, "MAX_DELIVERY_COLUMNS", 1)
-    got = sorted(tuple(r) for r in quality.file_delivery_history(spark, odd_tables_dir).collect())
-    assert got == _brute_force_history(duck(odd_tables_dir))
-
-
 def test_file_delivery_history_with_single_deliveries(spark, tmp_path):
     T = dt.datetime
     rows = [
