@@ -40,6 +40,8 @@ def _parser(jobs: dict) -> argparse.ArgumentParser:
     parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="folder for published files")
     parser.add_argument("--year", type=int, help="year for yearly_refresh")
+    parser.add_argument("--landed-lake", help="lake to refresh from instead of the tables (yearly_refresh)")
+    parser.add_argument("--shards", type=int, help="files of the per-trip export (yearly_refresh)")
     parser.add_argument("--months", help="comma-separated yyyyMM list for trips_for_months")
     parser.add_argument("--result", help="store the returned table here")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
@@ -74,8 +76,9 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["lake_dir"] = f"{args.output}/lake"
     if args.output and "ledger_dir" in params:
         kwargs["ledger_dir"] = f"{args.output}/ledger"
-    if args.year is not None and "year" in params:
-        kwargs["year"] = args.year
+    for name in ("year", "landed_lake", "shards"):
+        if getattr(args, name) is not None and name in params:
+            kwargs[name] = getattr(args, name)
     if args.months is not None and "months" in params:
         kwargs["months"] = [m for m in args.months.split(",") if m]
     result = fn(spark, args.tables, **kwargs)

@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ridelake.config import ensure_checkpoint_dir, new_output_dir
 from ridelake.functions.trips import wait_minutes
+from ridelake.operators.deliveries import current_rows
 from ridelake.plans.ingest import latest_year_of
 from ridelake.plans.reports import (
     average_wait_order,
@@ -23,7 +24,9 @@ from ridelake.plans.reports import (
     reports_from_cells,
     trip_cells_of,
 )
-from ridelake.plans.trips import current_trips, normalised
+from ridelake.plans.trips import current_trips, normalised, with_trip_columns
+from ridelake.schemas import TRIP_RECORDS
+from ridelake.sources.lake import list_lake_objects, read_lake
 from ridelake.sources.sinks import read_partitioned_trips, write_partitioned_trips, write_report_csv, write_sharded_csv
 from ridelake.sources.tables import lake_objects
 
@@ -42,10 +45,10 @@ def publish_year(spark: SparkSession, trips_path: str, year: int, out: str, shar
 
     One scan of the table builds the (month, company, zone) cells, which are
     checkpointed; the three small reports are sums over them.  The per-trip
-    export is a second scan.
+    export is a second scan, of the year's month folders only.
     """
     trips = with_wait(read_partitioned_trips(spark, trips_path))
-    in_year = F.col("year_month").startswith(str(year))
+    in_year = F.col("year_month").between(f"{year:04d}01", f"{year:04d}12")
     ensure_checkpoint_dir(spark)
     cells = trip_cells_of(trips).checkpoint(eager=True)
     small = reports_from_cells(cells)
@@ -58,24 +61,39 @@ def publish_year(spark: SparkSession, trips_path: str, year: int, out: str, shar
         published = small[name].where(in_year).checkpoint(eager=True)
         write_report_csv(published, f"{out}/{folder}", order)
         counts.append((name, year, published.count()))
-    eta = eta_training_of(trips).where(F.year("trip_date") == year)
-    write_sharded_csv(eta, f"{out}/elapsed_for_eta_prediction", shards)
-    counts.append(("eta_training", year, eta.count()))
+    write_sharded_csv(eta_training_of(trips.where(in_year)), f"{out}/elapsed_for_eta_prediction", shards)
+    exported = cells.where(in_year).agg(F.coalesce(F.sum("waits"), F.lit(0))).first()[0]
+    counts.append(("eta_training", year, exported))
     return spark.createDataFrame(counts, REFRESH_SCHEMA)
 
 
 def yearly_refresh(
-    spark: SparkSession, tables_dir: str, year: int | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    year: int | None = None,
+    output_dir: str | None = None,
+    landed_lake: str | None = None,
+    shards: int = 10,
 ) -> DataFrame:
-    """Rebuild the normalised table from all current trips and publish one year's reports."""
+    """Rebuild the normalised table from all current trips and publish one year's reports.
+
+    With ``landed_lake``, a lake that ingestion filled, trips and the newest
+    year come from there; otherwise from the tables.  ``shards`` is the number
+    of files of the per-trip export.
+    """
     out = output_dir or new_output_dir(spark, "yearly_refresh")
+    if landed_lake:
+        trips = with_trip_columns(current_rows(read_lake(spark, landed_lake).select(*TRIP_RECORDS.fieldNames())))
+    else:
+        trips = current_trips(spark, tables_dir)
     if year is None:
-        year = latest_year_of(lake_objects(spark, tables_dir)).first()["latest_year"]
+        objects = list_lake_objects(spark, landed_lake) if landed_lake else lake_objects(spark, tables_dir)
+        year = latest_year_of(objects).first()["latest_year"]
     if year is None:
         raise ValueError("the lake listing has no year folder; pass a year")
     trips_path = f"{out}/preprocess"
-    write_partitioned_trips(normalised(current_trips(spark, tables_dir)), trips_path)
-    return publish_year(spark, trips_path, int(year), f"{out}/analyze/{year}")
+    write_partitioned_trips(normalised(trips), trips_path)
+    return publish_year(spark, trips_path, int(year), f"{out}/analyze/{year}", shards)
 
 
 def _published_rows_sql() -> str:

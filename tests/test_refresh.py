@@ -1,7 +1,9 @@
 import os
 
-from ridelake.plans import refresh
-from tests.oracle import assert_same, duck
+from ridelake.plans import ingest, refresh
+from ridelake.plans.trips import current_trips, normalised
+from ridelake.sources.sinks import read_partitioned_trips, write_partitioned_trips
+from tests.oracle import assert_same, duck, plan_text, rows_of_spark
 
 
 def test_yearly_refresh_matches_reference_sql_and_publishes(spark, tables_dir, out_dir):
@@ -21,3 +23,20 @@ def test_yearly_refresh_january_sees_december(spark, tables_dir, out_dir):
     january = [line.split(",") for line in lines if line.startswith("202001,")]
     assert january and any(row[5] != "" for row in january)
     assert all(line.startswith("2020") for line in lines)
+
+
+def test_refresh_of_a_landed_lake_equals_refresh_of_the_tables(spark, small_tables_dir, tmp_path):
+    ingest.land_batch(spark, small_tables_dir, lake_dir=f"{tmp_path}/lake")
+    landed = refresh.yearly_refresh(spark, small_tables_dir, output_dir=f"{tmp_path}/a", landed_lake=f"{tmp_path}/lake")
+    year = landed.first()["year"]
+    assert rows_of_spark(landed) == rows_of_spark(refresh.yearly_refresh(spark, small_tables_dir, year, f"{tmp_path}/b"))
+
+
+def test_months_have_few_files_and_are_pruned(spark, tables_dir, tmp_path):
+    path = f"{tmp_path}/trips"
+    write_partitioned_trips(normalised(current_trips(spark, tables_dir)).repartition(40), path)
+    for month in os.listdir(path):
+        if month.startswith("year_month="):
+            assert len([f for f in os.listdir(f"{path}/{month}") if f.endswith(".parquet")]) <= 2
+    trips = read_partitioned_trips(spark, path)
+    assert "PartitionFilters: [isnotnull(year_month" in plan_text(trips.where("year_month BETWEEN '202101' AND '202112'"))
