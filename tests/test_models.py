@@ -1,10 +1,13 @@
+import datetime as dt
 import os
 
 import numpy as np
+import pytest
 
 from ridelake.operators.graph import pagerank
 from ridelake.plans import models
 from ridelake.plans.trips import current_trips
+from tests.fixtures import trip_row, write_tables
 
 
 def _power_iteration(edges, damping=0.85, iters=2000):
@@ -122,3 +125,11 @@ def test_demand_forecast_equals_least_squares_by_hand(spark, tables_dir):
         best_is_seasonal = row["seasonal_backtest_abs_error"] < row["backtest_abs_error"]
         assert row["method"] == ("seasonal" if best_is_seasonal else "trend")
         assert row["best_forecast"] == (row["seasonal_forecast"] if best_is_seasonal else row["forecast_trips"])
+
+
+def test_wait_model_needs_an_earlier_month(spark, tmp_path):
+    at, file = dt.datetime(2022, 1, 1), "source/2021/fhvhv_tripdata_2021-05.parquet"
+    start = dt.datetime(2021, 5, 1, 8)
+    folder = write_tables(spark, str(tmp_path), [trip_row("HV0003", start, start, 4, file, at)])
+    with pytest.raises(ValueError, match="earlier month"):
+        models.eta_wait_model(spark, folder, f"{tmp_path}/out")
