@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ridelake.plans import analyses, approximate, ingest, models, quality, refresh, reports
+from ridelake.plans import analyses, approximate, ingest, models, movements, quality, rates, refresh, reports
 
-JOB_MODULES = (reports, refresh, analyses, approximate, models, ingest, quality)
+JOB_MODULES = (reports, refresh, analyses, rates, movements, approximate, models, ingest, quality)
 
 
 def batch_jobs() -> dict:
