@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from ridelake.config import ensure_checkpoint_dir, new_output_dir
 from ridelake.functions.trips import wait_minutes
 from ridelake.operators.deliveries import current_rows
-from ridelake.plans.ingest import latest_year_of
+from ridelake.plans.ingest import ingest_batch, latest_year_of
 from ridelake.plans.reports import (
     average_wait_order,
     eta_training_of,
@@ -24,11 +24,11 @@ from ridelake.plans.reports import (
     reports_from_cells,
     trip_cells_of,
 )
-from ridelake.plans.trips import current_trips, normalised, with_trip_columns
+from ridelake.plans.trips import current_trips, normalised, round2_sql, with_trip_columns
 from ridelake.schemas import TRIP_RECORDS
 from ridelake.sources.lake import list_lake_objects, read_lake
 from ridelake.sources.sinks import read_partitioned_trips, write_partitioned_trips, write_report_csv, write_sharded_csv
-from ridelake.sources.tables import lake_objects
+from ridelake.sources.tables import dataset_meta, lake_objects, trip_records
 
 REFRESH_SCHEMA = StructType(
     [StructField("report", StringType()), StructField("year", IntegerType()), StructField("rows", LongType())]
@@ -96,6 +96,24 @@ def yearly_refresh(
     return publish_year(spark, trips_path, int(year), f"{out}/analyze/{year}", shards)
 
 
+def ingest_and_publish(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land every available catalogue file in a new lake and publish its newest year from there.
+
+    Returns the published trips, market share and average wait per company and
+    month.  All is written under a new folder, or under ``output_dir``, whose
+    ``lake`` and ``ledger`` should then be new.
+    """
+    out = output_dir or new_output_dir(spark, "ingest_and_publish")
+    ingest_batch(spark, trip_records(spark, tables_dir), dataset_meta(spark, tables_dir), f"{out}/lake", f"{out}/ledger")
+    year = yearly_refresh(spark, tables_dir, output_dir=out, landed_lake=f"{out}/lake").first()["year"]
+    small = reports_from_cells(trip_cells_of(with_wait(read_partitioned_trips(spark, f"{out}/preprocess"))))
+    share, wait = small["market_share"].alias("s"), small["average_wait"].alias("w")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"w.{c}")) for c in ("company", "year_month")]
+    return share.join(wait, same, "left").where(F.col("s.year_month").startswith(f"{year:04d}")).select(
+        "s.company", "s.year_month", "s.trips", "s.share", "w.wait_minutes"
+    )
+
+
 def _published_rows_sql() -> str:
     from ridelake.plans.ingest import LATEST_YEAR_SQL
     from ridelake.plans.reports import AVERAGE_WAIT_SQL, ETA_TRAINING_SQL, MARKET_SHARE_SQL, POPULAR_LOCATIONS_SQL
@@ -119,3 +137,18 @@ def _published_rows_sql() -> str:
 
 # Reference SQL (DuckDB): published row counts of the newest year's reports.
 YEARLY_REFRESH_SQL = _published_rows_sql()
+
+INGEST_AND_PUBLISH_SQL = f"""
+WITH f AS (SELECT *, regexp_extract(source_file, '[^/]*$') AS name FROM trip_records),
+landed AS (SELECT * FROM f WHERE name IN (SELECT regexp_extract(dataset_link, '[^/]*$') FROM dataset_meta)
+           QUALIFY landed_at = max(landed_at) OVER (PARTITION BY name)),
+y AS (SELECT max(TRY_CAST(regexp_extract(split_part(name, '-', 1), '[^_]*$') AS INTEGER)) AS year FROM landed),
+t AS (SELECT strftime(request_datetime, '%Y%m') AS year_month,
+             CASE hvfhs_license_num WHEN 'HV0002' THEN 'Juno' WHEN 'HV0003' THEN 'Uber'
+                                    WHEN 'HV0004' THEN 'Via' WHEN 'HV0005' THEN 'Lyft' END AS company,
+             round((floor(epoch(on_scene_datetime)) - floor(epoch(request_datetime))) / 60.0) AS wait FROM landed),
+g AS (SELECT company, year_month, count(*) AS trips, round(avg(wait)) + 0.0 AS wait_minutes,
+             sum(count(*)) OVER (PARTITION BY year_month) AS total FROM t GROUP BY company, year_month)
+SELECT company, year_month, trips, {round2_sql("trips / total * 100")} AS share, wait_minutes
+FROM g WHERE starts_with(year_month, (SELECT CAST(year AS VARCHAR) FROM y))
+"""

@@ -32,6 +32,11 @@ def test_refresh_of_a_landed_lake_equals_refresh_of_the_tables(spark, small_tabl
     assert rows_of_spark(landed) == rows_of_spark(refresh.yearly_refresh(spark, small_tables_dir, year, f"{tmp_path}/b"))
 
 
+def test_ingest_and_publish_matches_reference_sql(spark, tables_dir, tmp_path):
+    published = refresh.ingest_and_publish(spark, tables_dir, f"{tmp_path}/out")
+    assert_same(published, duck(tables_dir), refresh.INGEST_AND_PUBLISH_SQL)
+
+
 def test_months_have_few_files_and_are_pruned(spark, tables_dir, tmp_path):
     path = f"{tmp_path}/trips"
     write_partitioned_trips(normalised(current_trips(spark, tables_dir)).repartition(40), path)
