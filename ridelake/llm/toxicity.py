@@ -3,6 +3,9 @@
 Confirmed toxic texts and unlabelled ones show which words are far more common
 in toxic texts. A logistic model over these words is then fitted by the
 non-negative risk for positive and unlabelled examples.
+
+In languages that inflect, an insult takes many forms, each of them rare. So a
+stem that several different words of a text share counts as a word too.
 """
 
 from __future__ import annotations
@@ -14,19 +17,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.positive_unlabelled import MAX_EXAMPLES, Linear, class_prior, examples, fit
-from ridelake.llm.words import NOT_ALPHANUMERIC, hash_words, text_slices
+from ridelake.llm.words import NOT_ALPHANUMERIC, Words, hash_words, scrambled, text_slices
 
 #: Words in the model at most, and the evidence each needs: standard deviations beyond the unlabelled rate.
 MAX_WORDS = 400
 MIN_EVIDENCE = 6.0
+#: Bytes of a word that count as its stem, at most 8.
+STEM_BYTES = 6
+#: A stem counts if two words have it, and one more for every so many different words, as long texts repeat stems by chance.
+WORDS_PER_FORM = 200
+
+
+def _stems(texts: list[bytes], words: Words) -> np.ndarray:
+    """A hash of the first bytes of every word, 0 for shorter words; A-Z count as a-z."""
+    data = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)
+    long = np.flatnonzero(words.ends - words.starts >= STEM_BYTES)
+    packed = np.zeros(len(long), np.uint64)
+    for i in range(STEM_BYTES):
+        packed = packed << np.uint64(8) | data[words.starts[long] + i]
+    stems = np.zeros(len(words.hashes), np.uint64)
+    stems[long] = scrambled(packed)
+    return stems
 
 
 def _word_sets(texts: pa.Array):
-    """Per text the sorted distinct hashes of its words."""
+    """Per text the sorted distinct hashes of its words, and of stems that several different words have."""
     for _, _, part in text_slices(texts):
         words = hash_words(part, NOT_ALPHANUMERIC)
+        all_stems = _stems(part, words)
         for start, end in zip(words.first[:-1], words.first[1:], strict=True):
-            yield np.unique(words.hashes[start:end])
+            distinct, at = np.unique(words.hashes[start:end], return_index=True)
+            stems, forms = np.unique(all_stems[start:end][at], return_counts=True)
+            yield np.union1d(distinct, stems[(forms >= 2 + len(distinct) // WORDS_PER_FORM) & (stems > 0)])
 
 
 def _telling_words(texts: list[np.ndarray], positive: np.ndarray) -> np.ndarray:

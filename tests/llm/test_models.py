@@ -50,6 +50,21 @@ def test_held_out_texts_are_told_apart(spark, score, label):
     assert constant == 1
 
 
+def test_insults_count_in_forms_never_seen_before(spark):
+    """Every toxic text has its own forms of a made-up insult; clean texts have one such word at most."""
+    rng = random.Random(5)
+    ending = lambda: "".join(rng.choice("aeioulnrst") for _ in range(6))
+    rows = []
+    for i in range(600):
+        forms = 4 if i % 5 == 0 else i % 2
+        words = [ending() for _ in range(60)] + ["Grumpf" + ending() for _ in range(forms)]
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    known = docs.where("doc_id < 400").select("doc_id", "toxic")
+    scored = with_toxicity(docs.drop("toxic"), known, "score").collect()
+    assert {r.doc_id for r in scored if r.score >= 0.3} == {i for i, _, toxic in rows if toxic}
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(i, "w " * (i % 7 + 1), ["a", "b", "c", None][i % 4]) for i in range(400)]
     rows += [(1000, "w " * 10, "tiny"), (1001, None, "a"), (1002, "", "b"), (5, "w", "a"), (None, "w w", "b")]
