@@ -247,17 +247,20 @@ def read_ledger(spark: SparkSession, ledger_dir: str, table: str | None = None)
     return read_ledger_table(spark, ledger_dir, table, DATASET_LOG)
 
 
-def known_log(spark: SparkSession, tables_dir: str, ledger_dir: str | None) -> DataFrame:
-    """The fetch ledger with what earlier runs appended to ``ledger_dir``, so that each run goes on from the last."""
-    log = dataset_log(spark, tables_dir)
-    if ledger_dir is None:
-        return log
+def appended_log(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """What runs appended to ``ledger_dir``; no rows before the first."""
     try:
-        return log.unionByName(read_ledger(spark, ledger_dir))
-    except AnalysisException as error:  # nothing was appended there yet
+        return read_ledger(spark, ledger_dir)
+    except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return log
+        return spark.createDataFrame([], DATASET_LOG)
+
+
+def known_log(spark: SparkSession, tables_dir: str, ledger_dir: str | None) -> DataFrame:
+    """The fetch ledger with what earlier runs appended to ``ledger_dir``, so that each run goes on from the last."""
+    log = dataset_log(spark, tables_dir)
+    return log if ledger_dir is None else log.unionByName(appended_log(spark, ledger_dir))
 
 
 def ingest_batch(
@@ -373,6 +376,41 @@ def daily_ingest(
     return result
 
 
+def catch_up_ingest(
+    spark: SparkSession,
+    tables_dir: str,
+    lake_dir: str | None = None,
+    ledger_dir: str | None = None,
+    num: int = 2,
+) -> DataFrame:
+    """Daily runs one after another, until one lands nothing; one row per run and catalogue id it tried.
+
+    Only the ledger in ``ledger_dir`` counts, so a new one starts with the
+    first catalogue id, and a job that was stopped goes on from its cursor.
+    Each run reads just the trips of its own files: the delivered files are
+    listed once, and the names of a run's few files are pushed into the scan.
+    """
+    out = new_output_dir(spark, "catch_up_ingest")
+    lake, ledger = lake_dir or f"{out}/lake", ledger_dir or f"{out}/ledger"
+    meta, trips = dataset_meta(spark, tables_dir), trip_records(spark, tables_dir)
+    delivered = _store(trips.select("source_file", file_name_of(F.col("source_file")).alias("file_name")).distinct())
+    tried, run, landed = [], 0, True
+    while landed:
+        run += 1
+        log = appended_log(spark, ledger)
+        cursor = ingest_cursor_of(log).first()["cursor"]
+        batch = meta.where(F.col("id").between(cursor + 1, cursor + num))
+        names = _batch_files(batch).select("file_name")
+        sources = [r.source_file for r in delivered.join(names, "file_name", "left_semi").collect()]
+        result, _ = ingest_batch(spark, trips.where(F.col("source_file").isin(sources)), batch, lake, ledger)
+        rows = result.select("dataset_id", "file_name", "landed", "rows").collect()
+        tried += [(run, cursor, *row) for row in rows]
+        landed = any(row.landed for row in rows)
+    return spark.createDataFrame(
+        tried, "run int, cursor bigint, dataset_id bigint, file_name string, landed boolean, rows bigint"
+    )
+
+
 def audit_batch(
     spark: SparkSession,
     tables_dir: str,
@@ -507,3 +545,16 @@ SELECT b.dataset_id, b.dataset_link, b.file_name, {_year_sql("b.file_name")} AS
        n.rows IS NOT NULL AS landed, coalesce(n.rows, 0) AS rows
 FROM b LEFT JOIN n ON n.file_name = b.file_name
 """
+
+CATCH_UP_INGEST_SQL = f"""
+WITH RECURSIVE t AS (SELECT regexp_extract(source_file, '[^/]*$') AS file_name, landed_at FROM trip_records),
+l AS (SELECT file_name, max(landed_at) AS landed_at FROM t GROUP BY file_name),
+n AS (SELECT file_name, count(*) AS rows FROM t JOIN l USING (file_name, landed_at) GROUP BY file_name),
+m AS (SELECT id, f.file_name, n.rows FROM (SELECT id, {_FILE_NAME} AS file_name FROM dataset_meta) f
+      LEFT JOIN n ON n.file_name = f.file_name),
+r AS (SELECT 1 AS run, CAST(0 AS BIGINT) AS cursor
+      UNION ALL
+      SELECT run + 1, max(id) FROM r JOIN m ON id BETWEEN cursor + 1 AND cursor + 2 AND rows IS NOT NULL GROUP BY run)
+SELECT run, cursor, id AS dataset_id, file_name, rows IS NOT NULL AS landed, coalesce(rows, 0) AS rows
+FROM r JOIN m ON id BETWEEN cursor + 1 AND cursor + 2
+"""

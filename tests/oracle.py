@@ -15,6 +15,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in PROJECT_TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
+        path += "/*.parquet" if os.path.isdir(path) else ""
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
