@@ -12,11 +12,9 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.tables import unused_name
-
 #: The split pattern of byte-level BPE vocabularies in tiktoken's rank format.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KINDS = ("assign", "access", "hex", "token")
@@ -83,13 +81,14 @@ def secrets_in(text: str, encoding, max_chars_per_token: float) -> Iterator[tupl
     return sorted(taken, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
-def with_secrets(
-    docs: DataFrame,
-    column: str,
-    text_col: str = "text",
-    vocabulary: str | None = None,
-    max_chars_per_token: float = 1.9,
-) -> DataFrame:
+def secret_finder(spark: SparkSession, vocabulary: str | None = None, max_chars_per_token: float = 1.9):
+    """A function for tasks that lists the secrets of a text; a null text has none."""
+    with open(vocabulary_file(vocabulary), "rb") as file:
+        ranks = spark.sparkContext.broadcast(file.read())
+    return lambda text: list(secrets_in(text or "", _encoding(ranks.value), max_chars_per_token))
+
+
+def with_secrets(docs: DataFrame, column: str, text_col: str = "text", **options) -> DataFrame:
     """``docs`` with an array ``column`` of the secrets in each whole text, by start and kind.
 
     Kinds are ``assign`` (a value given to a password-like name), ``access``
@@ -97,49 +96,34 @@ def with_secrets(
     other strings of 20 or more characters that take more than one token per
     ``max_chars_per_token`` characters. Digests of the usual lengths, UUIDs and
     numbered names aren't ``token``. Offsets count characters, end exclusive.
+    ``options`` are those of ``secret_finder``.
 
     All rows and columns stay. Null and empty texts have no secrets.
     """
-    with open(vocabulary_file(vocabulary), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    find = secret_finder(docs.sparkSession, **options)
 
     def scan(texts: pd.Series) -> pd.Series:
-        encoding = _encoding(ranks.value)
         fields = ("kind", "start", "end")
-        return texts.map(
-            lambda text: [dict(zip(fields, s, strict=True)) for s in secrets_in(text or "", encoding, max_chars_per_token)]
-        )
+        return texts.map(lambda text: [dict(zip(fields, s, strict=True)) for s in find(text)])
 
     return docs.withColumn(column, F.pandas_udf(scan, SPANS)(F.col(text_col)))
 
 
-def merged(spans: list) -> Iterator[tuple[int, int]]:
-    """Starts and ends of ``spans`` in order, with overlapping ones joined."""
-    start = end = None
-    for span in sorted(spans, key=lambda s: s["start"]):
-        if end is not None and span["start"] <= end:
-            end = max(end, span["end"])
-            continue
-        if end is not None:
-            yield start, end
-        start, end = span["start"], span["end"]
-    if end is not None:
-        yield start, end
+def without_spans(text: str, spans: list[tuple[str, int, int]], mark: str) -> str:
+    """``text`` with ``mark`` in place of each run of overlapping or touching ``spans``, which are in order."""
+    parts, at = [], 0
+    for _, start, end in spans:
+        if start > at or not parts:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
 
 
 def redacted(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]", **options) -> DataFrame:
     """``docs`` with every secret in the texts replaced by ``mark``; all rows and columns stay."""
-    name = unused_name(docs, "secrets")
-
-    def replace(texts: pd.Series, found: pd.Series) -> pd.Series:
-        def cleaned(text, spans):
-            parts, at = [], 0
-            for start, end in merged(list(spans)):
-                parts += [text[at:start], mark]
-                at = end
-            return "".join(parts) + text[at:]
+    find = secret_finder(docs.sparkSession, **options)
 
-        return pd.Series([t if t is None or not len(s) else cleaned(t, s) for t, s in zip(texts, found, strict=True)])
+    def clean(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: text and without_spans(text, find(text), mark))
 
-    found = with_secrets(docs, name, text_col, **options)
-    return found.withColumn(text_col, F.pandas_udf(replace, "string")(F.col(text_col), F.col(name))).drop(name)
+    return docs.withColumn(text_col, F.pandas_udf(clean, "string")(F.col(text_col)))

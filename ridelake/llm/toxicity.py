@@ -11,7 +11,6 @@ stem that several different words of a text share counts as a word too.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,9 +117,10 @@ def with_toxicity(
     trained = trained_toxicity(docs, labels, id_col, text_col, label_col, max_examples)
     model = docs.sparkSession.sparkContext.broadcast(trained)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         names = model.value.names
-        return pd.Series(model.value.score(_has_words(list(_word_sets(pa.array(texts, pa.large_string()))), names)))
+        scores = [model.value.score(_has_words([words], names))[0] for words in _word_sets(texts)]
+        return pa.array(scores, pa.float64())
 
     return docs.withColumn(column, score(F.coalesce(F.col(text_col), F.lit(""))))
