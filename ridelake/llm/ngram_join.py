@@ -31,6 +31,8 @@ from ridelake.llm.words import WHITE_SPACE, distinct_shingles, hash_words, scram
 from ridelake.operators.bounded import join_small
 
 SAMPLE_SIZE = 32
+#: Bytes of text that a task turns into shingles at a time.
+SLICE_BYTES = 1 << 20
 MISS_CHANCE = 1e-11
 
 
@@ -49,7 +51,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, length: int, whole
 
     def sets(batches):
         for batch in batches:
-            for start, end, texts in text_slices(batch.column(1)):
+            for start, end, texts in text_slices(batch.column(1), SLICE_BYTES):
                 found = list(distinct_shingles(hash_words(texts, WHITE_SPACE), length))
                 keys = [scrambled(x).sum(dtype=np.uint64) for x in found]
                 hashes = [(x if whole else x[:SAMPLE_SIZE]).view(np.int64) for x in found]
