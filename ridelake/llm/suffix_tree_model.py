@@ -1,14 +1,15 @@
 """Scores texts with a probabilistic suffix tree over words.
 
-A state of the tree is a context of one or two words. It must be frequent, and
-the words after it must differ enough from those after its shorter suffix. A
+A state of the tree is a context of one to three words. It must be used often,
+and the words after it must differ enough from those after its shorter suffix. A
 word's chance comes from the longest suffix state of what stands before it,
 smoothed with the chances of shorter ones down to plain word frequencies.
 
-States, and words with counts of their own inside states, have minimum shares of
-all training words. So the tree stays small for any corpus and is sent to every
-task. Counts of rare words, which may be very many, stay in a table and are
-joined.
+What counts as often is a fixed number of uses, so the tree grows with the
+training texts. It stays in tables. The logarithm of a word's chance is a sum of
+one value for each run of words that ends there, so a text's score needs only a
+join of its runs with the tree. Values of the most used runs are sent to every
+task, which gives the same sums with fewer rows to join.
 """
 
 from __future__ import annotations
@@ -18,50 +19,36 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.tables import written
 from ridelake.llm.words import WHITE_SPACE, hash_words, text_slices
 
-#: Least shares of all training words: of a word in the tree, of a context that may
-#: become a state, and of a context with its next word. Each bounds a number by 1 / share.
-WORD_SHARE = 5e-7
-STATE_SHARE = 1e-4
-PAIR_SHARE = 1e-6
-#: Log-likelihood a state must gain over its suffix, in nats per word counted in it.
+LONGEST_CONTEXT = 3
+#: Least uses of a context that may become a state, and of a context with its next word.
+STATE_USES = 32
+PAIR_USES = 4
+#: Log-likelihood a state must gain over its suffix, in nats per word recorded in it.
 MIN_GAIN = 2.0
 SMOOTHING = 5.0
 END = np.uint64(0)
-CONTEXT_BITS, WORD_BITS = 14, 21
-ANY = (1 << WORD_BITS) - 1
-KEEP_COUNTS = 1 << 21
+#: Bits by which a run's key turns for each further word.
+TURN = 13
+#: Runs whose values every task has, and bits of the filters for keys of all others. They
+#: bound a task's memory; for larger trees more rows are joined, with the same result.
+COMMON_RUNS = 1 << 20
+FILTER_BITS = 1 << 27
+KEYS_AT_ONCE = 1 << 21
 
 
-class Alphabet(NamedTuple):
-    """Frequent words: sorted hashes, counts, and numbers from 1 of those that contexts may hold."""
+class Common(NamedTuple):
+    """Values of much used runs; a run's place is its key modulo the size."""
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    context: np.ndarray
-    total: int
-    distinct: int
-
-    def numbers(self, tokens: np.ndarray) -> np.ndarray:
-        """Number from 1 of each token, 0 for rare ones."""
-        if not len(self.hashes):
-            return np.zeros(len(tokens), np.int64)
-        place = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == tokens, place + 1, 0)
-
-
-class Tree(NamedTuple):
-    """States with the chance left to their suffix, and chances of words recorded in them."""
-
-    states: np.ndarray
-    left: np.ndarray
-    pairs: np.ndarray
-    chances: np.ndarray
+    keys: np.ndarray
+    known: np.ndarray
+    base: np.ndarray
+    score: np.ndarray
 
 
 def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,103 +62,121 @@ def tokens_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
-def _contexts(numbers: np.ndarray, first: np.ndarray, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the one and two words before each token; 0 where a context can't be a state."""
-    known = np.concatenate(([0], alphabet.context))[numbers]
-    before = np.concatenate(([0], known[:-1]))
-    before[first[:-1]] = 0
-    earlier = np.concatenate(([0], before[:-1]))
-    earlier[first[:-1]] = 0
-    return before, np.where((before > 0) & (earlier > 0), (earlier << CONTEXT_BITS) | before, 0)
+def runs_of(tokens: np.ndarray, first: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For lengths from 1 to ``longest``: where runs inside one text end, keys of all but their last token, their keys."""
+    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    keys = tokens
+    yield np.arange(len(tokens)), np.zeros_like(tokens), keys
+    for length in range(2, longest + 1):
+        before = np.concatenate((keys[:1], keys[:-1]))
+        keys = ((before << np.uint64(TURN)) | (before >> np.uint64(64 - TURN))) ^ tokens
+        at = np.flatnonzero(place >= length - 1)
+        yield at, before[at], keys[at]
+
+
+def _without_first(key: Column, first: Column, length: int) -> Column:
+    """The key of a run of ``length`` tokens without its ``first`` one."""
+    turn = TURN * (length - 1)
+    return key.bitwiseXOR(F.shiftleft(first, turn).bitwiseOR(F.shiftrightunsigned(first, 64 - turn)))
 
 
-def _summed(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct values with their counts, merged over parts while they fit in memory."""
-    values, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for part in parts:
-        more, uses = np.unique(part, return_counts=True)
-        both = np.concatenate((values, more))
-        values, place = np.unique(both, return_inverse=True)
-        counts = np.bincount(place, np.concatenate((counts, uses)), len(values)).astype(np.int64)
-        if len(values) > KEEP_COUNTS:
-            yield values, counts
-            values, counts = values[:0], counts[:0]
-    yield values, counts
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits that are set at both places of every ``key``."""
+    places = F.array(*(F.shiftrightunsigned("key", by).bitwiseAND(F.lit(FILTER_BITS - 1)) for by in (0, 32)))
+    bits = keys.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("cell"))
+    table = bits.agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
+    cells = np.zeros(FILTER_BITS >> 6, np.uint64)
+    cells[table.column("cell").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
+    return cells
 
 
-def _counted(texts: DataFrame, keys) -> DataFrame:
-    """Columns ``key`` and ``n``: how often ``keys`` of the texts hold each number."""
+def _may_have(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False only for keys that the filter was not made of."""
+    found = np.ones(len(keys), bool)
+    for by in (0, 32):
+        place = (keys >> np.uint64(by)) & np.uint64(FILTER_BITS - 1)
+        found &= (cells[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
+    return found
+
+
+def _counted(texts: DataFrame, length: int, contexts: np.ndarray | None = None) -> DataFrame:
+    """Uses ``n`` of each run of ``length`` tokens by ``context`` and ``key``, where the filter has the context."""
+    filter_of = texts.sparkSession.sparkContext.broadcast(contexts)
+
+    def found(batches):
+        for batch in batches:
+            for _, _, part in text_slices(batch.column(0)):
+                *_, (_, before, keys) = runs_of(*tokens_of(part), length)
+                if filter_of.value is not None:
+                    wanted = _may_have(filter_of.value, before)
+                    before, keys = before[wanted], keys[wanted]
+                yield before, keys
+
+    def summed(parts):
+        keys, at, uses = np.unique(np.concatenate([p[1] for p in parts]), return_index=True, return_counts=True)
+        before = np.concatenate([p[0] for p in parts])[at]
+        for i in range(0, len(keys), 1 << 16):
+            cut = slice(i, i + (1 << 16))
+            columns = [pa.array(before[cut].view(np.int64)), pa.array(keys[cut].view(np.int64)), pa.array(uses[cut])]
+            yield pa.RecordBatch.from_arrays(columns, ["context", "key", "n"])
 
     def count(batches):
-        parts = (keys(part) for batch in batches for _, _, part in text_slices(batch.column(0)))
-        for values, counts in _summed(parts):
-            for i in range(0, len(values), 1 << 16):
-                cut = slice(i, i + (1 << 16))
-                yield pa.RecordBatch.from_arrays([pa.array(values[cut]), pa.array(counts[cut])], ["key", "n"])
-
-    return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def frequent_words(counts: DataFrame) -> Alphabet:
-    """The words of at least WORD_SHARE from a table of all counts."""
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    table = counts.where(F.col("n") >= WORD_SHARE * total).toArrow()
-    hashes = table.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    uses = table.column("n").to_numpy()[order]
-    usable = uses >= STATE_SHARE * total
-    return Alphabet(hashes[order], uses, np.where(usable, np.cumsum(usable), 0), total, distinct)
-
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each wanted key is among the sorted ``keys``, and its value or 0."""
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    found = keys[place] == wanted
-    return found, np.where(found, values[place], 0.0)
-
-
-def smoothed(tree: Tree, contexts: tuple[np.ndarray, ...], numbers: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Chances after the longest states, from the plain ``chance`` and contexts from short to long."""
-    for context in contexts:
-        at = np.flatnonzero(context)
-        state, left = _lookup(tree.states, tree.left, context[at])
-        at, left = at[state], left[state]
-        _, own = _lookup(tree.pairs, tree.chances, (context[at] << WORD_BITS) | numbers[at])
-        chance[at] = np.where(numbers[at] > 0, own, 0.0) + left * chance[at]
-    return chance
-
-
-def grown_tree(alphabet: Alphabet, keys: np.ndarray, counts: np.ndarray) -> Tree:
-    """The states that pass the frequency and divergence tests, from counts of contexts with their next words."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(np.float64)
-    contexts, words = keys >> WORD_BITS, keys & ANY
-    totals = words == ANY
-    enough = totals & (counts >= STATE_SHARE * alphabet.total)
-    tree = Tree(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
-    for longer in (False, True):
-        states, uses = contexts[enough], counts[enough]
-        own = (states >> CONTEXT_BITS > 0) == longer
-        states, uses = states[own], uses[own]
-        known, total = _lookup(states, uses, contexts)
-        pick = np.flatnonzero(known & ~totals & (words > 0))
-        pair_words, pair_counts, total = words[pick], counts[pick], total[pick]
-        plain = (alphabet.counts[pair_words - 1] + 1) / (alphabet.total + alphabet.distinct + 1)
-        shorter = contexts[pick] & ((1 << CONTEXT_BITS) - 1)
-        before = smoothed(tree, (shorter,) if longer else (), pair_words, plain)
-        place = np.searchsorted(states, contexts[pick])
-        gain = np.bincount(place, pair_counts * np.log(pair_counts / total / before), len(states))
-        recorded = np.bincount(place, pair_counts, len(states))
-        kept = gain > MIN_GAIN * np.bincount(place, minlength=len(states)) + MIN_GAIN
-        left = (uses - recorded + SMOOTHING) / (uses + SMOOTHING)
-        chosen = kept[place]
-        merged = np.concatenate((tree.pairs, keys[pick][chosen]))
-        chances = np.concatenate((tree.chances, (pair_counts / (total + SMOOTHING))[chosen]))
-        # Longer contexts have larger keys, so both arrays stay sorted.
-        tree = Tree(np.concatenate((tree.states, states[kept])), np.concatenate((tree.left, left[kept])), merged, chances)
-    return tree
+        parts, size = [], 0
+        for part in found(batches):
+            parts.append(part)
+            size += len(part[1])
+            if size >= KEYS_AT_ONCE:
+                yield from summed(parts)
+                parts, size = [], 0
+        if parts:
+            yield from summed(parts)
+
+    counts = texts.mapInArrow(count, "context bigint, key bigint, n bigint")
+    return counts.groupBy(*(["context"] if length > 1 else []), "key").agg(F.sum("n").alias("n"))
+
+
+def grown_tree(texts: DataFrame, words: DataFrame, unit: int) -> DataFrame:
+    """What each run of words adds to the ``base`` and ``score`` of a text, by ``key``; ``known`` is 1 for single words."""
+    plain = F.log10(F.col("n") + 1.0)
+    values = words.select("key", "n", F.lit(1).alias("known"), plain.alias("base"), plain.alias("score"))
+    runs = words.select("key", "n", F.col("key").alias("first"), ((F.col("n") + 1) / F.lit(float(unit))).alias("chance"))
+    for length in range(2, LONGEST_CONTEXT + 2):
+        contexts = runs.where(F.col("n") >= STATE_USES)
+        pairs = _counted(texts, length, _key_filter(contexts)).where(F.col("n") >= PAIR_USES)
+        contexts = contexts.select(F.col("key").alias("context"), F.col("n").alias("total"), "first")
+        # The shorter run is used at least as often, and so is its context: both are counted.
+        pairs = pairs.join(contexts, "context").withColumn("suffix", _without_first(F.col("key"), F.col("first"), length))
+        shorter = runs.select(F.col("key").alias("suffix"), F.col("chance").alias("before"))
+        pairs = written(pairs.join(shorter, "suffix").drop("suffix"), "runs")
+
+        gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before")))
+        left = (F.first("total") - F.sum("n") + SMOOTHING) / (F.first("total") + SMOOTHING)
+        states = pairs.groupBy("context").agg(
+            gain.alias("gain"), F.count("*").alias("words"), left.alias("left"), F.first("total").alias("n")
+        )
+        states = written(states.where(F.col("gain") > MIN_GAIN * (F.col("words") + 1)).drop("gain", "words"), "states")
+        own = F.col("n") / (F.col("total") + SMOOTHING) + F.col("left") * F.col("before")
+        runs = pairs.join(states.select("context", "left"), "context", "left").withColumn(
+            "chance", F.coalesce(own, "before")
+        )
+        nothing = (F.lit(0).alias("known"), F.lit(0.0).alias("base"))
+        more = F.log10(F.col("chance") / F.col("left") / F.col("before")).alias("score")
+        values = values.union(runs.where("left is not null").select("key", "n", *nothing, more))
+        values = values.union(states.select(F.col("context").alias("key"), "n", *nothing, F.log10("left").alias("score")))
+    sums = (F.sum(name).alias(name) for name in ("known", "base", "score"))
+    return values.groupBy("key").agg(F.max("n").alias("n"), *sums)
+
+
+def _common_runs(tree: DataFrame) -> Common:
+    """The most used run of each place."""
+    place = F.col("key").bitwiseAND(F.lit(COMMON_RUNS - 1)).alias("place")
+    most = tree.groupBy(place).agg(F.max(F.struct("n", "key", "known", "base", "score")).alias("run"))
+    table = most.select("place", "run.key", "run.known", "run.base", "run.score").toArrow()
+    common = Common(*(np.zeros(COMMON_RUNS, kind) for kind in (np.uint64, np.int64, np.float64, np.float64)))
+    at = table.column("place").to_numpy()
+    for name, column in common._asdict().items():
+        column[at] = table.column(name.removesuffix("s") if name == "keys" else name).to_numpy().view(column.dtype)
+    return common
 
 
 def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,64 +192,61 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     a null id; other columns play no part. Without training texts every token
     is unseen.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     texts = training.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    words = written(_counted(texts, lambda part: tokens_of(part)[0].view(np.int64)), "words")
-    alphabet = frequent_words(words)
-    shared = spark.sparkContext.broadcast(alphabet)
-
-    def context_keys(part):
-        tokens, first = tokens_of(part)
-        numbers = shared.value.numbers(tokens)
-        found = []
-        for context in _contexts(numbers, first, shared.value):
-            at = np.flatnonzero(context)
-            found += [(context[at] << WORD_BITS) | ANY, (context[at] << WORD_BITS) | numbers[at]]
-        return np.concatenate(found)
-
-    pairs = _counted(texts, context_keys).where(F.col("n") >= max(2, PAIR_SHARE * alphabet.total)).toArrow()
-    tree = spark.sparkContext.broadcast(
-        grown_tree(alphabet, pairs.column("key").to_numpy(), pairs.column("n").to_numpy())
-    )
-    unit = alphabet.total + alphabet.distinct + 1
+    words = written(_counted(texts, 1), "words")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    unit = total + distinct + 1
+    tree = written(grown_tree(texts, words, unit), "tree")
+    shared = context.broadcast((_common_runs(tree), _key_filter(tree)))
 
     def score(batches):
+        common, others = shared.value
         for batch in batches:
             for start, end, part in text_slices(batch.column(1)):
                 tokens, first = tokens_of(part)
-                numbers = shared.value.numbers(tokens)
-                rare = numbers == 0
-                plain = np.where(rare, 1.0, (np.concatenate(([0], shared.value.counts))[numbers] + 1) / unit)
-                base = np.add.reduceat(np.log10(plain), first[:-1])
-                chance = smoothed(tree.value, _contexts(numbers, first, shared.value), numbers, plain)
-                unknown = np.concatenate(([0], np.cumsum(rare)))[first]
+                sums = np.zeros((3, len(tokens)))
+                places, joined = [], []
+                for at, _, keys in runs_of(tokens, first, LONGEST_CONTEXT + 1):
+                    slot = keys & np.uint64(COMMON_RUNS - 1)
+                    found = common.keys[slot] == keys
+                    for own, values in zip(sums, common[1:], strict=True):
+                        own[at[found]] += values[slot[found]]
+                    rest = np.flatnonzero(~found)
+                    rest = rest[_may_have(others, keys[rest])]
+                    places.append(at[rest])
+                    joined.append(keys[rest])
+                places, joined = np.concatenate(places), np.concatenate(joined)
+                order = np.argsort(places, kind="stable")
+                offsets = np.searchsorted(places[order], first)
+                known, base, tree_score = np.add.reduceat(sums, first[:-1], axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0)[start:end],
                         pa.array(np.diff(first)),
+                        pa.array(known.astype(np.int64)),
                         pa.array(base),
-                        pa.array(np.add.reduceat(np.log10(chance), first[:-1])),
-                        pa.ListArray.from_arrays(pa.array(unknown, pa.int32()), pa.array(tokens[rare].view(np.int64))),
+                        pa.array(tree_score),
+                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(joined[order].view(np.int64))),
                     ],
-                    ["id", "n_tokens", "base", "tree", "rare"],
+                    ["id", "n_tokens", "known", "base", "score", "keys"],
                 )
 
     id_type = docs.schema[id_col].dataType.simpleString()
     scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"id {id_type}, n_tokens bigint, base double, tree double, rare array<bigint>"
+        score, f"id {id_type}, n_tokens bigint, known bigint, base double, score double, keys array<bigint>"
     )
     scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
-    sums = rare.groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_score"), F.count("n").alias("seen")
-    )
-    each = F.size("rare")
-    added = F.coalesce("rare_score", F.lit(0.0)) - each * F.log10(F.lit(float(unit)))
+    names = ("known", "base", "score")
+    sums = scored.select("row", F.explode("keys").alias("key")).join(tree, "key").groupBy("row")
+    sums = sums.agg(*(F.sum(name).alias(f"more_{name}") for name in names))
+    known, base, score_sum = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in names)
+    each = F.col("n_tokens") * F.log10(F.lit(float(unit)))
     return scored.join(sums, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
-        (F.col("n_tokens") - each + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(alphabet.total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + added).alias("base_score"),
-        (F.col("tree") + added).alias("score"),
+        known.alias("n_known"),
+        F.lit(total).cast("bigint").alias("train_tokens"),
+        (base - each).alias("base_score"),
+        (score_sum - each).alias("score"),
     )

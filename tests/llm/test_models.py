@@ -28,6 +28,17 @@ def test_scores_of_word_frequencies_and_contexts(spark):
     assert tuple(unseen) == (0, len(texts))
 
 
+def test_phrases_teach_the_same_in_a_larger_corpus(spark):
+    """A phrase that is used 60 times tells its last word by the three before it, whatever else there is to learn."""
+    rows = [(i, f"{a} {b} {c} {last}") for i in range(60) for a, last in (("one", "red"), ("two", "blue")) for b, c in [("big", "warm")]]
+    phrases = spark.createDataFrame(rows, "doc_id long, text string")
+    other = spark.range(40).select("id", F.expr("array_join(transform(sequence(1, 50000), x -> 'w' || (x * (id + 7)) % 9973), ' ')"))
+    asked = spark.createDataFrame([(1, "one big warm red"), (2, "one big warm blue")], "doc_id long, text string")
+    for training in (phrases, phrases.union(other)):
+        right, wrong = (r.score for r in text_scores(asked, training).orderBy("doc_id").collect())
+        assert right > wrong + 0.8
+
+
 @pytest.mark.parametrize(("score", "label"), [(with_quality, "quality"), (with_toxicity, "toxic")])
 def test_held_out_texts_are_told_apart(spark, score, label):
     rng = random.Random(3)
