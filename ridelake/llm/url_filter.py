@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ridelake.llm.words import STEP, scrambled
 
 MAX_ORDER = 5
-#: Size of the table that context counts are hashed into; it bounds the model for any input.
-SLOTS = 1 << 18
+#: Least uses of a context, and of a context with its next character, that the models count.
+LEAST_USES = 2
 SMOOTHING = 4.0
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,58 +62,69 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return found
 
 
-def _slots(urls: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of every character's contexts (a row per order) and of the contexts with the character; text bounds."""
+class Counts(NamedTuple):
+    """Sorted keys of contexts and continuations, and their uses in accepted (row 0) and rejected URLs (row 1)."""
+
+    keys: np.ndarray
+    uses: np.ndarray
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """Uses of each key, 0 for those not counted."""
+        if not len(self.keys):
+            return np.zeros((2, len(keys)))
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[place] == keys, self.uses[:, place], 0.0)
+
+
+def _keys(urls: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit keys of every character's contexts (a row per order) and of the contexts with the character; text bounds."""
     padding = b"\x00" * MAX_ORDER
     data = np.frombuffer(b"".join(padding + url + b"\x01" for url in urls), np.uint8).astype(np.uint64)
     sizes = np.array([len(url) + 1 for url in urls], np.int64)
     ends = np.cumsum(sizes + MAX_ORDER)
     at = np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)
-    contexts, grams = np.empty((2, MAX_ORDER + 1, len(at)), np.int64)
-    context = np.zeros(len(at), np.uint64)
+    contexts, grams = np.empty((2, MAX_ORDER + 1, len(at)), np.uint64)
+    context = np.ones(len(at), np.uint64)
     for order in range(MAX_ORDER + 1):
         if order:
             context = context * np.uint64(STEP) + data[at - order] + np.uint64(1)
-        key = context * np.uint64(2 * MAX_ORDER + 2) + np.uint64(2 * order)
-        contexts[order] = scrambled(key) % np.uint64(SLOTS)
-        grams[order] = scrambled((key + np.uint64(1)) * np.uint64(STEP) + data[at]) % np.uint64(SLOTS)
+        contexts[order] = scrambled(context)
+        grams[order] = scrambled(contexts[order] * np.uint64(STEP) + data[at] + np.uint64(1))
     return contexts, grams, np.cumsum(sizes) - sizes
 
 
-def _context_counts(examples: DataFrame) -> np.ndarray:
-    """Counts of contexts and continuations in accepted (row 0) and rejected URLs (row 1)."""
+def context_counts(examples: DataFrame) -> Counts:
+    """Counts of contexts and continuations in the ``url`` of accepted and ``rejected`` examples."""
 
     def count(batches):
-        total = np.zeros((2, SLOTS), np.int64)
         for batch in batches:
             rejected = np.array(batch.column(1).to_pylist(), np.int64)
             urls = [url.encode() for url in batch.column(0).to_pylist()]
             for side in (0, 1):
                 own = [url for url, r in zip(urls, rejected, strict=True) if r == side]
                 if own:
-                    contexts, grams, _ = _slots(own)
-                    total[side] += np.bincount(np.concatenate((contexts.ravel(), grams.ravel())), minlength=SLOTS)
-        slots = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(slots), pa.array(total[0, slots]), pa.array(total[1, slots])], ["slot", "accepted", "rejected"]
-        )
+                    contexts, grams, _ = _keys(own)
+                    keys, uses = np.unique(np.concatenate((contexts.ravel(), grams.ravel())), return_counts=True)
+                    columns = [keys.view(np.int64), uses * (1 - side), uses * side]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "accepted", "rejected"])
 
     parts = examples.select("url", F.col("rejected").cast("int")).mapInArrow(
-        count, "slot bigint, accepted bigint, rejected bigint"
+        count, "key bigint, accepted bigint, rejected bigint"
     )
-    table = parts.groupBy("slot").agg(F.sum("accepted"), F.sum("rejected")).toArrow()
-    counts = np.zeros((2, SLOTS), np.float64)
-    for side in (0, 1):
-        counts[side, table.column(0).to_numpy()] = table.column(side + 1).to_numpy()
-    return counts
+    sums = parts.groupBy("key").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+    table = sums.where(F.col("accepted") + F.col("rejected") >= LEAST_USES).toArrow()
+    keys = table.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    uses = np.stack([table.column(side).to_numpy()[order] for side in ("accepted", "rejected")])
+    return Counts(keys[order], uses.astype(np.float64))
 
 
-def log_ratios(urls: list[bytes], counts: np.ndarray) -> np.ndarray:
+def log_ratios(urls: list[bytes], counts: Counts) -> np.ndarray:
     """Per URL, how much likelier the accepted model finds it than the rejected one, in nats per character."""
-    contexts, grams, starts = _slots(urls)
+    contexts, grams, starts = _keys(urls)
     chance = np.full((2, contexts.shape[1]), 1 / 256)
     for order in range(MAX_ORDER + 1):
-        seen, followed = counts[:, contexts[order]], np.minimum(counts[:, grams[order]], counts[:, contexts[order]])
+        seen, followed = counts.of(contexts[order]), counts.of(grams[order])
         chance = (followed + SMOOTHING * chance) / (seen + SMOOTHING)
     ratio = np.add.reduceat(np.log(chance[0]) - np.log(chance[1]), starts)
     return ratio / np.diff(np.concatenate((starts, [contexts.shape[1]])))
@@ -153,7 +164,7 @@ def judged_urls(pages: DataFrame, url_col: str = "url", rules: tuple[Rule, ...]
     examples = pages.select(url.alias("url"), matching_rule(host, path, rules)["verdict"].alias("verdict"))
     examples = examples.where("verdict is not null").select("url", (F.col("verdict") == "block").alias("rejected"))
     unseen = F.pmod(F.crc32("url"), F.lit(5)) == 0
-    model = pages.sparkSession.sparkContext.broadcast(_context_counts(examples.where(~unseen)))
+    model = pages.sparkSession.sparkContext.broadcast(context_counts(examples.where(~unseen)))
 
     @F.pandas_udf("double")
     def ratio(urls: pd.Series) -> pd.Series:

@@ -9,7 +9,7 @@ from ridelake.llm.quality import with_quality
 from ridelake.llm.source_mix import mixed_sources
 from ridelake.llm.suffix_tree_model import text_scores
 from ridelake.llm.toxicity import with_toxicity
-from ridelake.llm.url_filter import judged_urls
+from ridelake.llm.url_filter import LEAST_USES, MAX_ORDER, SMOOTHING, context_counts, judged_urls, log_ratios
 
 
 def test_scores_of_word_frequencies_and_contexts(spark):
@@ -113,3 +113,28 @@ def test_the_longest_rule_judges_and_models_judge_the_rest(spark):
     assert got[6][:3] == ("", "", None)
     assert got[7][2] is None
     assert judged_urls(pages.limit(0)).count() == 0
+
+
+def test_url_models_count_every_context_apart(spark):
+    """Log-likelihoods equal those of plain counts, also with far more contexts than a small table has room for."""
+    rng = random.Random(7)
+    rows = [("http://a.org/" + "".join(rng.choices("abcdefghij0123456789", k=14)), i % 3 == 0) for i in range(12_000)]
+    counts = context_counts(spark.createDataFrame(rows, "url string, rejected boolean"))
+    plain = (Counter(), Counter())
+    padded = lambda url: "\0" * MAX_ORDER + url + "\1"
+    for url, rejected in rows:
+        text = padded(url)
+        for i in range(MAX_ORDER, len(text)):
+            for order in range(MAX_ORDER + 1):
+                plain[rejected].update(((text[i - order : i], ""), (text[i - order : i], text[i])))
+    uses = lambda key, side: plain[side][key] if plain[0][key] + plain[1][key] >= LEAST_USES else 0
+    for url, _ in rows[:20]:
+        text, ratio = padded(url), 0.0
+        for i in range(MAX_ORDER, len(text)):
+            for side in (0, 1):
+                chance = 1 / 256
+                for order in range(MAX_ORDER + 1):
+                    context = text[i - order : i]
+                    chance = (uses((context, text[i]), side) + SMOOTHING * chance) / (uses((context, ""), side) + SMOOTHING)
+                ratio += math.log(chance) * (1 - 2 * side)
+        assert log_ratios([url.encode()], counts)[0] == pytest.approx(ratio / (len(url) + 1))
