@@ -32,6 +32,11 @@ KNOWN_IDENTIFIER = re.compile(
     r"|(?:sha\d+-)?(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
     r"|(?:[A-Za-z]{1,12}[_-]?)?[0-9_-]+",
 )
+#: Parts of a run: words or strings, and what joins them.
+PARTS = re.compile(r"[A-Za-z0-9]+|[+/_=-]+")
+#: Random strings hold few joining characters: at most one in so many.
+CHARS_PER_JOINT = 8
+LEAST_LENGTH = 20
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 _encodings: dict[int, object] = {}
@@ -61,6 +66,40 @@ def is_random(string: str, encoding, max_chars_per_token: float) -> bool:
     return len(string) < max_chars_per_token * len(encoding.encode_ordinary(string))
 
 
+def random_parts(run: str, encoding, max_chars_per_token: float) -> Iterator[tuple[int, int]]:
+    """Start and end of the random strings in ``run``, also where words are joined to them."""
+    pending, found = [list(PARTS.finditer(run))], False
+    gains = {
+        part.start(): max_chars_per_token * len(encoding.encode_ordinary(part.group())) - len(part.group())
+        if part.group().isalnum()
+        else 0.0
+        for part in pending[0]
+    }
+    while pending:
+        parts = pending.pop()
+        if not parts or parts[-1].end() - parts[0].start() < LEAST_LENGTH:
+            continue
+        # The stretch of parts that needs most tokens beyond those of ordinary text.
+        best, first, last, total, start = 0.0, 0, -1, 0.0, 0
+        for i, part in enumerate(parts):
+            if total <= 0:
+                total, start = 0.0, i
+            total += gains[part.start()]
+            if total > best:
+                best, first, last = total, start, i
+        if last < 0:
+            continue
+        begin, end = parts[first].start(), parts[last].end()
+        string = run[begin:end]
+        joints = sum(not c.isalnum() for c in string)
+        if len(string) >= max(LEAST_LENGTH, CHARS_PER_JOINT * joints) and is_random(string, encoding, max_chars_per_token):
+            found = True
+            yield begin, end
+        pending += [parts[:first], parts[last + 1 :]]
+    if not found and is_random(run, encoding, max_chars_per_token):
+        yield 0, len(run)
+
+
 def secrets_in(text: str, encoding, max_chars_per_token: float) -> Iterator[tuple[str, int, int]]:
     """Kind, start and end of every secret in ``text``."""
     taken = []
@@ -75,8 +114,9 @@ def secrets_in(text: str, encoding, max_chars_per_token: float) -> Iterator[tupl
             if match.end() - match.start() >= least
         ]
         inside = any(start < run.end() and run.start() < end for _, start, end in taken)
-        if not base and not inside and is_random(run.group(), encoding, max_chars_per_token):
-            base.append(("token", run.start(), run.end()))
+        if not base and not inside:
+            parts = random_parts(run.group(), encoding, max_chars_per_token)
+            base += [("token", run.start() + start, run.start() + end) for start, end in parts]
         taken += base
     return sorted(taken, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
@@ -94,7 +134,8 @@ def with_secrets(docs: DataFrame, column: str, text_col: str = "text", **options
     Kinds are ``assign`` (a value given to a password-like name), ``access``
     (access key ids), ``hex`` (24 or more lower-case hex digits) and ``token``:
     other strings of 20 or more characters that take more than one token per
-    ``max_chars_per_token`` characters. Digests of the usual lengths, UUIDs and
+    ``max_chars_per_token`` characters, also where '/', '=', '-' or '_' join
+    words to them. Digests of the usual lengths, UUIDs and
     numbered names aren't ``token``. Offsets count characters, end exclusive.
     ``options`` are those of ``secret_finder``.
 
