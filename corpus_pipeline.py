@@ -27,10 +27,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates (80% of five-word shingles)."""
-    groups = near_duplicates(docs)
-    copies = groups.where("component_id < doc_id").select("doc_id")
-    return join_small(docs, copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near-duplicates (80% of five-word shingles), and all rows without words.
+
+    It is the row with the smallest id; rows without an id come last, and equal
+    ids are told apart by their texts' hashes.
+    """
+    row = unused_name(docs, "row")
+    docs = written(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(docs, id_col=row)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), F.col(row))
+    ranked = groups.join(docs.select(row, order.alias("order")), row)
+    kept = ranked.groupBy("component_id").agg(F.min_by(row, "order").alias(row)).select(row)
+    copies = groups.select(row).join(kept, row, "left_anti")
+    return join_small(docs, copies, row, "left_anti").drop(row)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
