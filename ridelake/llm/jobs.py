@@ -17,6 +17,7 @@ from ridelake.llm.quality import with_quality
 from ridelake.llm.secret_scan import with_secrets
 from ridelake.llm.source_mix import mixed_sources
 from ridelake.llm.suffix_tree_model import text_scores
+from ridelake.llm.text_outliers import judged_texts
 from ridelake.llm.toxicity import with_toxicity
 from ridelake.llm.url_filter import judged_urls
 from ridelake.llm.vector_links import linked_vectors
@@ -134,3 +135,10 @@ def ngram_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which sources weigh 5, 2 and 1 in turn."""
     return mixed_sources(table(spark, tables_dir, "documents"))
+
+
+def document_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep by rules on length and repetition and as no outliers of their language and source."""
+    judged = judged_texts(table(spark, tables_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
