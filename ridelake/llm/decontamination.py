@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +20,19 @@ from ridelake.llm.tables import unused_name
 from ridelake.llm.words import NOT_ALPHANUMERIC, Words, hash_words, text_slices
 
 #: Benchmark text held in memory at once; a larger benchmark is searched for in several passes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 2 << 20
 SHARD_WORDS = 1 << 19
+#: Bytes of text that a task searches at a time.
+SLICE_BYTES = 1 << 20
 FOUND = "n_words bigint, spans array<struct<start:int,end:int>>, hits array<int>, items array<string>"
+FOUND_TYPE = pa.struct(
+    {
+        "n_words": pa.int64(),
+        "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
+        "hits": pa.list_(pa.int32()),
+        "items": pa.list_(pa.string()),
+    }
+)
 
 
 @dataclass
@@ -92,23 +101,25 @@ def matches(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _search(texts: pd.Series, earlier: pd.DataFrame | None, phrases: Phrases | None) -> pd.DataFrame:
+def _search(texts: pa.Array, earlier: pa.Array | None, phrases: Phrases | None) -> pa.Array:
+    """The struct of ``FOUND`` for every text, with what an ``earlier`` search found in it."""
     rows = []
     lengths = (phrases.patterns > 0).sum(axis=1) if phrases else None
-    for _, _, part in text_slices(pa.array(texts, pa.large_string())):
+    for _, _, part in text_slices(texts, SLICE_BYTES):
         words = hash_words(part, NOT_ALPHANUMERIC)
         pattern, at = matches(words, phrases) if phrases else (np.zeros(0, np.int64),) * 2
         row = np.searchsorted(words.first, at, side="right") - 1
         for i, text in enumerate(part):
             first, end = int(words.first[i]), int(words.first[i + 1])
-            before = earlier.iloc[len(rows)] if earlier is not None else None
+            before = earlier[len(rows)].as_py() if earlier is not None else None
             hit = np.zeros(end - first + 1, np.int64)
             items: set[str] = set() if before is None else set(before["items"])
             if before is not None:
                 hit[:-1][np.asarray(before["hits"], np.int64)] = 1
             hits, items = _hits_of(i, row, at - first, pattern, lengths, hit, items, phrases)
-            rows.append((end - first, _spans(text, words, i, hits), hits.tolist(), sorted(items)))
-    return pd.DataFrame(rows, columns=["n_words", "spans", "hits", "items"])
+            found = {"n_words": end - first, "spans": _spans(text, words, i, hits), "hits": hits.tolist(), "items": sorted(items)}
+            rows.append(found)
+    return pa.array(rows, FOUND_TYPE)
 
 
 def _hits_of(i, row, at, pattern, lengths, hit, items, phrases):
@@ -135,6 +146,22 @@ def _spans(text: bytes, words: Words, i: int, hits: np.ndarray) -> list[dict[str
     return [{"start": count(s), "end": count(e)} for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
+def _first_search(phrases):
+    @F.arrow_udf(FOUND)
+    def search(texts: pa.Array) -> pa.Array:
+        return _search(texts, None, phrases.value)
+
+    return search
+
+
+def _next_search(phrases):
+    @F.arrow_udf(FOUND)
+    def search(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return _search(texts, found, phrases.value)
+
+    return search
+
+
 def with_benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -165,11 +192,9 @@ def with_benchmark_matches(
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         phrases = spark.sparkContext.broadcast(phrases_of([tuple(x) for x in own], window))
         if block == 0:
-            search = F.pandas_udf(lambda texts, p=phrases: _search(texts, None, p.value), FOUND)
-            docs = docs.withColumn(column, search(F.col(text_col)))
+            docs = docs.withColumn(column, _first_search(phrases)(F.col(text_col)))
         else:
-            search = F.pandas_udf(lambda texts, found, p=phrases: _search(texts, found, p.value), FOUND)
-            docs = docs.withColumn(column, search(F.col(text_col), F.col(column)))
+            docs = docs.withColumn(column, _next_search(phrases)(F.col(text_col), F.col(column)))
     return docs
 
 
