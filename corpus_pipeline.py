@@ -18,9 +18,18 @@ from ridelake.llm.tables import unused_name, written
 from ridelake.llm.toxicity import with_toxicity
 from ridelake.operators.bounded import join_small
 
+#: Bytes of texts that Spark hands to a Python worker at once. A worker and its executor both hold a whole batch.
+BATCH_BYTES = 4 << 20
+
+
+def hand_over_little(spark: SparkSession) -> None:
+    """Keep batches of texts small for the rest of the session; Spark's own bound is 64 MB."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the bound of a prediction."""
+    hand_over_little(spark)
     name = unused_name(docs, "toxicity")
     scored = with_toxicity(docs, table(spark, tables_dir, "labels"), name)
     return scored.where(F.col(name) < PREDICTED_FROM).drop(name)
@@ -32,6 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     It is the row with the smallest id; rows without an id come last, and equal
     ids are told apart by their texts' hashes.
     """
+    hand_over_little(spark)
     row = unused_name(docs, "row")
     docs = written(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
     groups = near_duplicates(docs, id_col=row)
@@ -44,11 +54,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is text of benchmark items."""
+    hand_over_little(spark)
     return without_contaminated(docs, table(spark, tables_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets replaced in their texts and their lengths updated."""
+    hand_over_little(spark)
     cleaned = redacted(docs)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
