@@ -16,9 +16,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ridelake.plans import analyses, approximate, ingest, models, movements, quality, rates, refresh, reports
+from ridelake.plans import analyses, approximate, ingest, models, movements, quality, rates, refresh, reports, routes, totals, waits
 
-JOB_MODULES = (reports, refresh, analyses, rates, movements, approximate, models, ingest, quality)
+JOB_MODULES = (
+    reports, refresh, analyses, rates, movements, totals, waits, routes, approximate, models, ingest, quality,
+)
 
 
 def batch_jobs() -> dict:
@@ -29,7 +31,7 @@ def batch_jobs() -> dict:
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            if params[:2] in (["spark", "tables_dir"], ["spark", "files_dir"]):
                 jobs[name] = fn
     return jobs
 
@@ -37,7 +39,7 @@ def batch_jobs() -> dict:
 def _parser(jobs: dict) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ridelake", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(jobs) + ["stream_refresh", "list"])
-    parser.add_argument("--tables", help="folder holding <table>.parquet inputs")
+    parser.add_argument("--tables", help="folder holding <table>.parquet inputs, or the trip files (publish_from_files)")
     parser.add_argument("--output", help="folder for published files")
     parser.add_argument("--year", type=int, help="year for yearly_refresh")
     parser.add_argument("--landed-lake", help="lake to refresh from instead of the tables (yearly_refresh)")

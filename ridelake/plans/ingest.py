@@ -43,6 +43,9 @@ TOTAL_ELAPSED = r"^total ([0-9]+)s elapsed\.$"
 
 DAG_NAME = "trip_file_fetch"
 
+# Longest list of file names put into a filter; a longer one is matched by the join alone.
+MAX_FILTERED_FILES = 1000
+
 
 # ---------------------------------------------------------------- ledger reads
 
@@ -182,7 +185,10 @@ def land_batch_of(trips: DataFrame, batch: DataFrame, lake_dir: str, keyed_only:
     latest = current_rows(candidates, key="file_name", version="landed_at")
     land_files(latest.join(files.select("file_name", "year"), "file_name"), lake_dir)
     found = candidates.select("file_name").distinct()
-    written = read_lake(trips.sparkSession, lake_dir).join(found, "file_name", "left_semi")
+    # With their names in the filter, Spark lists and reads the folders of these files only.
+    names = [row["file_name"] for row in local.collect()] if local is not None else []
+    own = names if 0 < len(names) <= MAX_FILTERED_FILES else None
+    written = read_lake(trips.sparkSession, lake_dir, own).join(found, "file_name", "left_semi")
     summary = written.groupBy("file_name", "year").agg(
         F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("rows")
     )

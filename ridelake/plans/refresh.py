@@ -26,7 +26,7 @@ from ridelake.plans.reports import (
 )
 from ridelake.plans.trips import current_trips, normalised, round2_sql, with_trip_columns
 from ridelake.schemas import TRIP_RECORDS
-from ridelake.sources.lake import list_lake_objects, read_lake
+from ridelake.sources.lake import list_lake_objects, read_lake, scan_raw_files
 from ridelake.sources.sinks import read_partitioned_trips, write_partitioned_trips, write_report_csv, write_sharded_csv
 from ridelake.sources.tables import dataset_meta, lake_objects, trip_records
 
@@ -40,17 +40,21 @@ def with_wait(trips: DataFrame) -> DataFrame:
     return trips.withColumn("wait_minutes", wait_minutes(F.col("request_datetime"), F.col("on_scene_datetime")))
 
 
-def publish_year(spark: SparkSession, trips_path: str, year: int, out: str, shards: int = 10) -> DataFrame:
+def publish_year(
+    spark: SparkSession, trips_path: str, year: int, out: str, shards: int = 10, cells: DataFrame | None = None
+) -> DataFrame:
     """Publish the four reports of ``year`` from the normalised table at ``trips_path``.
 
     One scan of the table builds the (month, company, zone) cells, which are
     checkpointed; the three small reports are sums over them.  The per-trip
-    export is a second scan, of the year's month folders only.
+    export is a second scan, of the year's month folders only.  ``cells`` are
+    the table's cells, if the caller has them.
     """
     trips = with_wait(read_partitioned_trips(spark, trips_path))
     in_year = F.col("year_month").between(f"{year:04d}01", f"{year:04d}12")
     ensure_checkpoint_dir(spark)
-    cells = trip_cells_of(trips).checkpoint(eager=True)
+    if cells is None:
+        cells = trip_cells_of(trips).checkpoint(eager=True)
     small = reports_from_cells(cells)
     counts = []
     for name, folder, order in (
@@ -106,12 +110,37 @@ def ingest_and_publish(spark: SparkSession, tables_dir: str, output_dir: str | N
     out = output_dir or new_output_dir(spark, "ingest_and_publish")
     ingest_batch(spark, trip_records(spark, tables_dir), dataset_meta(spark, tables_dir), f"{out}/lake", f"{out}/ledger")
     year = yearly_refresh(spark, tables_dir, output_dir=out, landed_lake=f"{out}/lake").first()["year"]
-    small = reports_from_cells(trip_cells_of(with_wait(read_partitioned_trips(spark, f"{out}/preprocess"))))
+    cells = trip_cells_of(with_wait(read_partitioned_trips(spark, f"{out}/preprocess")))
+    return _share_and_wait(cells).where(F.col("year_month").startswith(f"{year:04d}"))
+
+
+def publish_from_files(spark: SparkSession, files_dir: str, output_dir: str | None = None, shards: int = 10) -> DataFrame:
+    """Publish all reports from a folder of monthly trip files, without a catalogue, ledger or lake.
+
+    Every Parquet file below ``files_dir`` counts, at any depth, and so does
+    every repeated row. The normalised table goes to ``preprocess`` and each
+    year's four reports to ``analyze/<year>``; changes from month to month are
+    computed over all files. Trips without a request time belong to no year, so
+    only the returned table has them: trips, market share and average wait per
+    company and month.
+    """
+    out = output_dir or new_output_dir(spark, "publish_from_files")
+    trips_path = f"{out}/preprocess"
+    write_partitioned_trips(normalised(with_trip_columns(scan_raw_files(spark, files_dir))), trips_path)
+    ensure_checkpoint_dir(spark)
+    cells = trip_cells_of(with_wait(read_partitioned_trips(spark, trips_path))).checkpoint(eager=True)
+    years = cells.where("year_month IS NOT NULL").select(F.left("year_month", F.lit(4)).cast("int").alias("year")).distinct()
+    for year in sorted(row.year for row in years.collect()):
+        publish_year(spark, trips_path, year, f"{out}/analyze/{year}", shards, cells)
+    return _share_and_wait(cells)
+
+
+def _share_and_wait(cells: DataFrame) -> DataFrame:
+    """Trips, market share and average wait per company and month."""
+    small = reports_from_cells(cells)
     share, wait = small["market_share"].alias("s"), small["average_wait"].alias("w")
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"w.{c}")) for c in ("company", "year_month")]
-    return share.join(wait, same, "left").where(F.col("s.year_month").startswith(f"{year:04d}")).select(
-        "s.company", "s.year_month", "s.trips", "s.share", "w.wait_minutes"
-    )
+    return share.join(wait, same, "left").select("s.company", "s.year_month", "s.trips", "s.share", "w.wait_minutes")
 
 
 def _published_rows_sql() -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ridelake.schemas import TRIP_RECORDS
+from ridelake.schemas import RAW_TRIP_COLUMNS, TRIP_RECORDS
 
 
 def lake_source(lake_dir: str) -> str:
@@ -49,20 +49,20 @@ def scan_raw_files(spark: SparkSession, root: str) -> DataFrame:
     """Read delivered monthly files found anywhere under ``root`` (bare year folders too).
 
     Each row gets ``source_file``, the file's path relative to ``root``, and
-    ``landed_at``, the file's modification time, so files read straight from
-    a landing area look like rows of the delivery table.
+    ``landed_at``, the file's modification time in UTC, so files read straight
+    from a landing area look like rows of the delivery table. Files may differ
+    in the width of their whole numbers.
     """
-    from ridelake.schemas import RAW_TRIP_COLUMNS
-
     raw = StructType([f for f in TRIP_RECORDS.fields if f.name in RAW_TRIP_COLUMNS])
     base = root.rstrip("/") + "/"
     df = spark.read.schema(raw).option("recursiveFileLookup", "true").parquet(root)
     path = F.col("_metadata.file_path")
     relative = F.regexp_replace(path, r"^.*?" + _escape(base.split(":", 1)[-1].lstrip("/")), "")
+    modified = "unix_micros(_metadata.file_modification_time) / 1000000.0"
     return df.select(
         *RAW_TRIP_COLUMNS,
         relative.alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {modified})").alias("landed_at"),
     )
 
 

@@ -76,15 +76,11 @@ def write_sharded_csv(
 ) -> None:
     """Overwrite ``path`` with at most ``shards`` CSV files, each with a header.
 
-    When the input already has at most ``shards`` partitions each task writes
-    its own file with no shuffle.  Otherwise a round-robin repartition gives
-    balanced shards and, unlike ``coalesce``, keeps the scan and filter
-    upstream running on every input split.
+    A round-robin repartition gives balanced shards and, unlike ``coalesce``,
+    keeps the scan and filter upstream running on every input split.
     """
-    if df.rdd.getNumPartitions() > shards:
-        df = df.repartition(shards)
     (
-        _with_headers(df, headers)
+        _with_headers(df.repartition(shards), headers)
         .write.mode("overwrite")
         .option("header", True)
         .csv(path)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ridelake.plans import ingest
 from ridelake.sources.lake import read_lake
-from tests.oracle import assert_same, duck
+from ridelake.sources.tables import dataset_meta, trip_records
+from tests.oracle import assert_same, duck, plan_text
 
 NAMES = [
     "ingest_cursor",
@@ -173,3 +174,9 @@ def test_reports_from_a_landed_lake_equal_reports_from_current_trips(spark, tabl
     assert from_lake.count() == direct.count()
     assert rows_of_spark(reports.popular_locations_of(from_lake)) == rows_of_spark(reports.popular_locations_of(direct))
     assert rows_of_spark(reports.average_wait_of(from_lake)) == rows_of_spark(reports.average_wait_of(direct))
+
+
+def test_landing_reads_only_the_files_of_its_batch(spark, tables_dir, out_dir):
+    landed = ingest.land_batch_of(trip_records(spark, tables_dir), dataset_meta(spark, tables_dir).where("id IN (12, 13)"), out_dir)
+    filters = [line for line in plan_text(landed).splitlines() if line.startswith("PartitionFilters") and "file_name" in line]
+    assert filters and all("fhvhv_tripdata_" in line for line in filters)

@@ -1,8 +1,14 @@
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from ridelake.plans import ingest, refresh
+from ridelake.plans.refresh import publish_from_files
 from ridelake.plans.trips import current_trips, normalised
+from ridelake.schemas import RAW_TRIP_COLUMNS, TRIP_RECORDS
 from ridelake.sources.sinks import read_partitioned_trips, write_partitioned_trips
+from tests.fixtures import golden_records
 from tests.oracle import assert_same, duck, plan_text, rows_of_spark
 
 
@@ -45,3 +51,29 @@ def test_months_have_few_files_and_are_pruned(spark, tables_dir, tmp_path):
             assert len([f for f in os.listdir(f"{path}/{month}") if f.endswith(".parquet")]) <= 2
     trips = read_partitioned_trips(spark, path)
     assert "PartitionFilters: [isnotnull(year_month" in plan_text(trips.where("year_month BETWEEN '202101' AND '202112'"))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_a_folder_of_raw_files_is_enough_to_publish(spark, out_dir, zone):
+    rows = spark.createDataFrame(golden_records(), TRIP_RECORDS).where("landed_at = (TIMESTAMP_NTZ'2022-09-01 12:00:00')")
+    raw = rows.select(*RAW_TRIP_COLUMNS).repartition(1).cache()
+    old, new = "request_datetime < TIMESTAMP_NTZ'2020-01-01 00:00:00'", "request_datetime >= TIMESTAMP_NTZ'2020-01-01 00:00:00'"
+    raw.where(old).write.parquet(f"{out_dir}/files/2019/a.parquet")
+    narrow = raw.withColumn("PULocationID", F.col("PULocationID").cast("int"))
+    narrow.where(f"{new} OR request_datetime IS NULL").write.parquet(f"{out_dir}/files/deep/er/b.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = {(r.company, r.year_month): (r.trips, r.wait_minutes) for r in publish_from_files(spark, f"{out_dir}/files", f"{out_dir}/out").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == {
+        ("Uber", "201912"): (2, 1.0), ("Via", "201912"): (1, None), ("Lyft", "201912"): (2, 6.0), ("Uber", "202001"): (1, -1.0),
+        ("Lyft", "202001"): (1, 3.0), ("Juno", "202001"): (1, 10.0), (None, "202001"): (1, 1.0), ("Uber", "202002"): (2, 1.0),
+        ("Lyft", "202002"): (1, 4.0), ("Uber", None): (1, None),
+    }
+    january = spark.read.option("header", True).csv(f"{out_dir}/out/analyze/2020/popular_location").where("year_month = '202001'")
+    # Zone 2 had two of December's five trips and has two of January's four: the change crosses the year.
+    assert {r["PULocationID"]: r["share_var(%p)"] for r in january.collect()}["2"] == "10.0"
+    reports = {"avg_elapsed_by_month", "market_share", "popular_location", "elapsed_for_eta_prediction"}
+    assert all(set(os.listdir(f"{out_dir}/out/analyze/{year}")) == reports for year in (2019, 2020))
