@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ridelake.plans import analyses, approximate, ingest, models, movements, quality, rates, refresh, reports, routes, totals, waits
+from ridelake.plans import analyses, approximate, ingest, models, movements, quality, rates, refresh, reports, routes, totals, travel, waits
 
 JOB_MODULES = (
-    reports, refresh, analyses, rates, movements, totals, waits, routes, approximate, models, ingest, quality,
+    reports, refresh, analyses, rates, movements, totals, travel, waits, routes, approximate, models, ingest, quality,
 )
 
 
