@@ -27,6 +27,7 @@ from ridelake.functions.links import file_name_of, lake_target, year_num_of, yea
 from ridelake.functions.trips import wall_clock
 from ridelake.operators.bounded import bounded_rows
 from ridelake.operators.deliveries import current_rows
+from ridelake.operators.similar_texts import nearest_texts
 from ridelake.schemas import DATASET_LOG
 from ridelake.sources.lake import land_files, read_lake
 from ridelake.sources.ledger import append_ledger_table, read_ledger_table
@@ -81,6 +82,21 @@ def resolve_dataset_ids_of(meta: DataFrame, log: DataFrame) -> DataFrame:
     return links.join(ids, "dataset_link", "left").select("dataset_link", "dataset_id")
 
 
+def nearest_catalogue_links_of(meta: DataFrame, log: DataFrame) -> DataFrame:
+    """The most similar catalogue links for logged links that equal none, for a person to check.
+
+    ``distance`` counts the characters to insert, delete or replace. Ties give
+    several rows. ``dataset_id`` is the largest id of the catalogue link.
+    """
+    links = meta.where(F.col("dataset_link").isNotNull()).groupBy("dataset_link").agg(F.max("id").alias("dataset_id"))
+    logged = log.where(F.col("message").startswith("https://")).select(F.col("message").alias("dataset_link")).distinct()
+    unknown = logged.join(links, "dataset_link", "left_anti")
+    nearest = nearest_texts(unknown, links.select("dataset_link"))
+    return nearest.join(links, F.col("text") == F.col("dataset_link")).select(
+        F.col("asked").alias("logged_link"), "dataset_link", "dataset_id", "distance"
+    )
+
+
 def parse_dataset_url_of(meta: DataFrame) -> DataFrame:
     """File name, year text, numeric year and lake key of every catalogue link."""
     name = file_name_of(F.col("dataset_link"))
@@ -335,6 +351,11 @@ def resolve_dataset_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_dataset_ids_of(dataset_meta(spark, tables_dir), dataset_log(spark, tables_dir))
 
 
+def nearest_catalogue_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similar catalogue links for logged links without an exact match."""
+    return nearest_catalogue_links_of(dataset_meta(spark, tables_dir), dataset_log(spark, tables_dir))
+
+
 def parse_dataset_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File name, year and lake key of each catalogue link."""
     return parse_dataset_url_of(dataset_meta(spark, tables_dir))
@@ -469,6 +490,14 @@ LEFT JOIN dataset_meta m ON m.dataset_link = l.dataset_link
 GROUP BY l.dataset_link
 """
 
+NEAREST_CATALOGUE_LINKS_SQL = """
+WITH links AS (SELECT dataset_link, max(id) AS dataset_id FROM dataset_meta WHERE dataset_link IS NOT NULL GROUP BY 1),
+     logged AS (SELECT DISTINCT message AS logged_link FROM dataset_log
+                WHERE message LIKE 'https://%' AND message NOT IN (SELECT dataset_link FROM links))
+SELECT logged_link, dataset_link, dataset_id, CAST(levenshtein(logged_link, dataset_link) AS INT) AS distance
+FROM logged, links QUALIFY rank() OVER (PARTITION BY logged_link ORDER BY distance) = 1
+"""
+
 PARSE_DATASET_URL_SQL = """
 WITH f AS (SELECT id, regexp_extract(dataset_link, '[^/]*$') AS file_name FROM dataset_meta),
 y AS (SELECT *, CASE WHEN strpos(file_name, '-') > 0
