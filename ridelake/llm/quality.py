@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.positive_unlabelled import MAX_EXAMPLES, Linear, class_prior, examples, fit
+from ridelake.llm.positive_unlabelled import MAX_EXAMPLES, Linear, examples, trained
 from ridelake.llm.words import WHITE_SPACE, hash_words, text_slices
 
 #: Upper bounds of the ranges that every share is cut into.
@@ -79,11 +79,9 @@ def trained_quality(
     chosen = examples(docs, labels, id_col, text_col, label_col, max_examples)
     rows = chosen.mapInArrow(described, "positive boolean, shares array<double>").toArrow()
     positive = np.array(rows.column("positive").to_pylist(), bool)
-    prior = class_prior(labels, label_col)
     names = np.arange(SHARES * (len(RANGES) + 1))
-    if not positive.any() or positive.all():
-        return Linear(names, np.zeros(len(names)), float(np.log(prior / (1 - prior))))
-    return Linear(names, *fit(ranges(np.array(rows.column("shares").to_pylist())), positive, prior))
+    described_rows = np.array(rows.column("shares").to_pylist()).reshape(-1, SHARES)
+    return trained(names, ranges(described_rows), positive)
 
 
 def with_quality(
@@ -99,11 +97,12 @@ def with_quality(
 
     ``labels`` has ids and labels; 1 marks trusted texts. Only the text decides
     a score. All rows and other columns stay. Null and empty texts are scored
-    like texts without any words. Null labels and ids teach nothing. Without
-    trusted examples all texts get the share of trusted labels.
+    like texts without any words. Only labels of 1 teach something; null ids
+    teach nothing. Without trusted examples all texts score near 0.
     """
-    trained = trained_quality(docs, labels, id_col, text_col, label_col, max_examples)
-    model = docs.sparkSession.sparkContext.broadcast(trained)
+    model = docs.sparkSession.sparkContext.broadcast(
+        trained_quality(docs, labels, id_col, text_col, label_col, max_examples)
+    )
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

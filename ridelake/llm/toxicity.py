@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.positive_unlabelled import MAX_EXAMPLES, Linear, class_prior, examples, fit
+from ridelake.llm.positive_unlabelled import MAX_EXAMPLES, Linear, examples, trained
+from ridelake.llm.tables import written
 from ridelake.llm.words import NOT_ALPHANUMERIC, Words, hash_words, scrambled, text_slices
 
 #: Words in the model at most, and the evidence each needs: standard deviations beyond the unlabelled rate.
@@ -50,16 +51,15 @@ def _word_sets(texts: pa.Array):
             yield np.union1d(distinct, stems[(forms >= 2 + len(distinct) // WORDS_PER_FORM) & (stems > 0)])
 
 
-def _telling_words(texts: list[np.ndarray], positive: np.ndarray) -> np.ndarray:
+def _telling_words(sets: DataFrame) -> list[int]:
     """Hashes of words that toxic texts have much more often than unlabelled ones."""
-    used, uses = np.unique(np.concatenate(texts), return_counts=True)
-    toxic, toxic_uses = np.unique(np.concatenate([t for t, p in zip(texts, positive, strict=True) if p]), return_counts=True)
-    rest = uses[np.searchsorted(used, toxic)] - toxic_uses
-    n, m = positive.sum(), (~positive).sum()
-    expected = (rest + 1) / (m + 1) * n
-    evidence = (toxic_uses - expected) / np.sqrt(expected + 1)
-    best = np.argsort(-evidence, kind="stable")[:MAX_WORDS]
-    return np.sort(toxic[best[evidence[best] >= MIN_EVIDENCE]])
+    texts = dict(sets.groupBy("positive").count().collect())
+    toxic, rest = (F.sum((F.col("positive") == kind).cast("long")) for kind in (True, False))
+    uses = sets.select("positive", F.explode("words").alias("word")).groupBy("word").agg(toxic.alias("toxic"), rest.alias("rest"))
+    expected = (F.col("rest") + 1) * (texts.get(True, 0) / (texts.get(False, 0) + 1))
+    evidence = (F.col("toxic") - expected) / F.sqrt(expected + 1)
+    best = uses.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "word").limit(MAX_WORDS)
+    return [row.word for row in best.collect()]
 
 
 def _has_words(texts: list[np.ndarray], names: np.ndarray) -> np.ndarray:
@@ -83,18 +83,13 @@ def trained_toxicity(
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["positive", "words"])
 
     chosen = examples(docs, labels, id_col, text_col, label_col, max_examples)
-    rows = chosen.mapInArrow(word_sets, "positive boolean, words array<bigint>").toArrow()
-    positive = np.array(rows.column("positive").to_pylist(), bool)
-    lists = rows.column("words").combine_chunks()
-    prior = class_prior(labels, label_col)
-    names = np.zeros(0, np.uint64)
-    if positive.any() and not positive.all():
-        flat, offsets = lists.flatten().to_numpy(), np.cumsum([0, *lists.value_lengths().to_pylist()])
-        texts = [flat[a:b].view(np.uint64) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        names = _telling_words(texts, positive)
-    if not len(names):
-        return Linear(names, np.zeros(0), float(np.log(prior / (1 - prior))))
-    return Linear(names, *fit(_has_words(texts, names), positive, prior))
+    sets = written(chosen.mapInArrow(word_sets, "positive boolean, words array<bigint>"), "word_sets")
+    telling = _telling_words(sets)
+    names = np.sort(np.array(telling, np.int64).view(np.uint64))
+    # Of each text only the model's words come here.
+    rows = sets.select("positive", F.filter("words", lambda word: word.isin(telling)).alias("words")).collect()
+    positive = np.array([row.positive for row in rows], bool)
+    return trained(names, _has_words([np.array(row.words, np.int64).view(np.uint64) for row in rows], names), positive)
 
 
 def with_toxicity(
@@ -110,12 +105,13 @@ def with_toxicity(
 
     ``labels`` has ids and labels; 1 marks confirmed toxic texts. Only the text
     decides a score. All rows and other columns stay. A null or empty text has
-    no telling words and gets the score of such texts. Null labels and ids
-    teach nothing. Without toxic examples all texts get the share of toxic
-    labels.
+    no telling words and gets the score of such texts. Only labels of 1 teach
+    something; null ids teach nothing. Without toxic examples, or words that
+    tell them apart, all texts score near 0.
     """
-    trained = trained_toxicity(docs, labels, id_col, text_col, label_col, max_examples)
-    model = docs.sparkSession.sparkContext.broadcast(trained)
+    model = docs.sparkSession.sparkContext.broadcast(
+        trained_toxicity(docs, labels, id_col, text_col, label_col, max_examples)
+    )
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
