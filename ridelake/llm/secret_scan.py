@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -44,6 +45,8 @@ _encodings: dict[int, object] = {}
 
 def vocabulary_file(path: str | None = None) -> str:
     """``path``, by default the 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("name a vocabulary file, or set TOKENIZER_DIR to the folder of vocabulary files")
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
@@ -66,36 +69,46 @@ def is_random(string: str, encoding, max_chars_per_token: float) -> bool:
     return len(string) < max_chars_per_token * len(encoding.encode_ordinary(string))
 
 
+def best_stretches(gains: list[float]) -> list[tuple[int, int]]:
+    """First and last index of the stretch with the largest sum, of the best one on either side of it, and so on.
+
+    One pass finds them all: each stretch is held with the sums of all gains
+    before and after it, and joins earlier ones when that makes a larger sum.
+    """
+    found: list[tuple[int, int, float, float, int]] = []  # The last field is the nearest stretch with a lower sum before.
+    total = 0.0
+    for i, gain in enumerate(gains):
+        before, total = total, total + gain
+        if gain <= 0:
+            continue
+        first, lower = i, len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
+                break
+            first, _, before, _, onward = found[lower]
+            del found[lower:]
+            lower = onward
+        found.append((first, i, before, total, lower))
+    return [(first, last) for first, last, *_ in found]
+
+
 def random_parts(run: str, encoding, max_chars_per_token: float) -> Iterator[tuple[int, int]]:
     """Start and end of the random strings in ``run``, also where words are joined to them."""
-    pending, found = [list(PARTS.finditer(run))], False
-    gains = {
-        part.start(): max_chars_per_token * len(encoding.encode_ordinary(part.group())) - len(part.group())
-        if part.group().isalnum()
-        else 0.0
-        for part in pending[0]
-    }
-    while pending:
-        parts = pending.pop()
-        if not parts or parts[-1].end() - parts[0].start() < LEAST_LENGTH:
-            continue
-        # The stretch of parts that needs most tokens beyond those of ordinary text.
-        best, first, last, total, start = 0.0, 0, -1, 0.0, 0
-        for i, part in enumerate(parts):
-            if total <= 0:
-                total, start = 0.0, i
-            total += gains[part.start()]
-            if total > best:
-                best, first, last = total, start, i
-        if last < 0:
-            continue
+    parts, found = list(PARTS.finditer(run)), False
+    # What a part needs in tokens beyond those of ordinary text.
+    gains = [
+        max_chars_per_token * len(encoding.encode_ordinary(part.group())) - len(part.group()) if part.group().isalnum() else 0.0
+        for part in parts
+    ]
+    for first, last in best_stretches(gains):
         begin, end = parts[first].start(), parts[last].end()
         string = run[begin:end]
         joints = sum(not c.isalnum() for c in string)
         if len(string) >= max(LEAST_LENGTH, CHARS_PER_JOINT * joints) and is_random(string, encoding, max_chars_per_token):
             found = True
             yield begin, end
-        pending += [parts[:first], parts[last + 1 :]]
     if not found and is_random(run, encoding, max_chars_per_token):
         yield 0, len(run)
 
@@ -106,6 +119,7 @@ def secrets_in(text: str, encoding, max_chars_per_token: float) -> Iterator[tupl
     for match in ASSIGNMENT.finditer(text):
         if match.end(1) - match.start(1) >= 6:
             taken.append(("assign", match.start(), match.end()))
+    assigned = taken.copy()
     for run in LONG_RUN.finditer(text):
         base = [
             (kind, match.start(), match.end())
@@ -113,7 +127,8 @@ def secrets_in(text: str, encoding, max_chars_per_token: float) -> Iterator[tupl
             for match in pattern.finditer(text, run.start(), run.end())
             if match.end() - match.start() >= least
         ]
-        inside = any(start < run.end() and run.start() < end for _, start, end in taken)
+        next_one = bisect_right(assigned, run.start(), key=lambda span: span[2])
+        inside = next_one < len(assigned) and assigned[next_one][1] < run.end()
         if not base and not inside:
             parts = random_parts(run.group(), encoding, max_chars_per_token)
             base += [("token", run.start() + start, run.start() + end) for start, end in parts]
