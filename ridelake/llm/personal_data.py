@@ -123,7 +123,7 @@ def _of_kind(text: Column, kind: str, pattern: str, valid: Callable[[Column], Co
         value = match["value"]
         before = F.substring(text, F.greatest(match["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
                              F.least(match["start"], F.lit(CONTEXT_CHARS)))
-        cue = F.when(before.rlike(PERSONAL_CUE), 1).when(before.rlike(OTHER_CUE), 0).otherwise(-1)
+        cue = let(before, lambda b: F.when(b.rlike(PERSONAL_CUE), 1).when(b.rlike(OTHER_CUE), 0).otherwise(-1))
         return F.struct(
             F.lit(kind).alias("kind"), match["start"].alias("start"), match["end"].alias("end"),
             F.lit(1 if valid is not None or kind == "email" else 0).alias("form"),
@@ -205,6 +205,16 @@ def _trained_classifier(spans: DataFrame) -> tuple[float, dict[str, float]]:
     return math.log((yes + 1) / (no + 1)), weights
 
 
+def _covered(spans: Column) -> Column:
+    """A binary with a 1 for every character that ``spans``, in order and apart, hold, and a 0 between them."""
+
+    def marked(span: Column, i: Column) -> Column:
+        last_end = F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(0)
+        return F.concat(F.repeat(F.lit("0"), span["start"] - last_end), F.repeat(F.lit("1"), span["end"] - span["start"]))
+
+    return F.array_join(F.transform(spans, marked), "").cast("binary")
+
+
 def with_personal_data(docs: DataFrame, column: str, text_col: str = "text") -> DataFrame:
     """``docs`` without the text, with an array ``column`` of its personal data by start and kind.
 
@@ -220,23 +230,22 @@ def with_personal_data(docs: DataFrame, column: str, text_col: str = "text") ->
     bias, weights = _trained_classifier(found.select(F.explode(name).alias("span")))
     table = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)) if weights else None
 
-    def counts(all_spans: Column) -> Callable[[Column], Column]:
+    def counts(covered: Column) -> Callable[[Column], Column]:
         def keep(span: Column) -> Column:
             strict = span["kind"].isin(*KINDS[:4])
             if table is None:
                 return strict
             odds = sum((F.coalesce(table[f], F.lit(0.0)) for f in _features(span)), F.lit(bias))
-            overlaps = F.exists(
-                all_spans,
-                lambda s: s["kind"].isin(*KINDS[:4]) & (s["start"] < span["end"]) & (span["start"] < s["end"]),
-            )
-            return strict | ((odds > 0) & ~overlaps)
+            under = lambda marks: F.substring(marks, span["start"] + 1, span["end"] - span["start"])
+            return strict | ((odds > 0) & ~F.exists(covered, lambda marks: F.contains(under(marks), F.lit(b"1"))))
 
         return keep
 
+    of_kind = lambda kind: F.filter(F.col(name), lambda span: span["kind"] == kind)
+    covered = F.array(*(let(of_kind(kind), _covered) for kind in KINDS[:4]))
     kinds = F.array(*map(F.lit, KINDS))
     order = lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("k"), s["end"].alias("end"))
-    chosen = F.array_sort(F.transform(F.filter(F.col(name), counts(F.col(name))), order))
+    chosen = F.array_sort(F.transform(let(covered, lambda marks: F.filter(F.col(name), counts(marks))), order))
     named = F.transform(
         chosen, lambda s: F.struct(F.element_at(kinds, s["k"].cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     )
