@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from ridelake.llm.components import connected_components
 from ridelake.llm.tables import written
 from ridelake.llm.words import WHITE_SPACE, distinct_shingles, hash_words, scrambled, text_slices
-from ridelake.operators.bounded import join_small
 
 SAMPLE_SIZE = 32
 #: Bytes of text that a task turns into shingles at a time.
@@ -177,8 +176,8 @@ def near_duplicates(
     nodes = rows.where("n > 0").groupBy("node", "n").agg(F.min("id").alias("id"), F.first("hashes").alias("hashes"))
     chosen = written(_may_have_partners(nodes, percent), "candidates")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    wanted = chosen.select(F.col("id").alias("wanted")).distinct()
-    candidates = join_small(texts, wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
+    wanted = chosen.select(F.col("id").alias("wanted"))
+    candidates = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
     sets = shingle_sets(candidates, "id", "text", length, whole=True)
     sets = sets.join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "n", "hashes")
     sets = written(sets, "shingle_sets")
