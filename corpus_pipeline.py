@@ -16,7 +16,6 @@ from ridelake.llm.secret_scan import redacted
 from ridelake.llm.source_mix import mixed_sources
 from ridelake.llm.tables import unused_name, written
 from ridelake.llm.toxicity import with_toxicity
-from ridelake.operators.bounded import join_small
 
 #: Bytes of texts that Spark hands to a Python worker at once. A worker and its executor both hold a whole batch.
 BATCH_BYTES = 4 << 20
@@ -48,8 +47,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), F.col(row))
     ranked = groups.join(docs.select(row, order.alias("order")), row)
     kept = ranked.groupBy("component_id").agg(F.min_by(row, "order").alias(row)).select(row)
-    copies = groups.select(row).join(kept, row, "left_anti")
-    return join_small(docs, copies, row, "left_anti").drop(row)
+    copies = written(groups.select(row).join(kept, row, "left_anti"), "copies")
+    return docs.join(copies, row, "left_anti").drop(row)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
