@@ -2,8 +2,8 @@
 
 Every landing file is folded into a small delivery index (one row per landing
 file: source file, delivery time, rows, request months), written per file
-content with dynamic overwrite, so neither a replayed batch nor a file landed
-again under another name changes anything.  The alert table
+with dynamic overwrite, so a replayed batch changes nothing.  Of a delivery
+that was landed again only the last landing counts.  The alert table
 is then recomputed from the index, which holds metadata only: one row per
 delivery with its touched months, whether it re-delivers an earlier file and
 whether it is late, that is named for a month older than a file delivered
@@ -26,6 +26,7 @@ INDEX_SCHEMA = StructType(
     [
         StructField("source_file", StringType()),
         StructField("landed_at", TimestampNTZType()),
+        StructField("landing", StringType()),
         StructField("rows", LongType()),
         StructField("months", ArrayType(StringType())),
         StructField("file_key", StringType()),
@@ -35,10 +36,14 @@ INDEX_SCHEMA = StructType(
 
 def delivery_alerts_of(index: DataFrame) -> DataFrame:
     """One row per delivery: touched months, re-delivery and lateness flags, rows."""
-    deliveries = index.groupBy("source_file", "landed_at").agg(
+    landings = index.groupBy("source_file", "landed_at", "landing").agg(
         F.sum("rows").alias("rows"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("months")))).alias("touched_months"),
-    ).withColumn("file_month", file_month(F.col("source_file")))
+    )
+    last = F.max_by(F.struct("rows", "touched_months"), "landing").alias("last")
+    deliveries = landings.groupBy("source_file", "landed_at").agg(last).select(
+        "source_file", "landed_at", "last.*", file_month(F.col("source_file")).alias("file_month")
+    )
     first = Window.partitionBy("source_file")
     return with_earlier_max(deliveries, "file_month", "__newest_before").select(
         "source_file",
@@ -69,7 +74,7 @@ class DeliveryAlerts:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Fold a micro-batch into the index and recompute the alerts."""
         month = month_key(F.col("request_datetime"))
-        per_file = distinct_files(batch).groupBy("file_key", "source_file", "landed_at").agg(
+        per_file = distinct_files(batch).groupBy("file_key", "source_file", "landed_at", "landing").agg(
             F.count(F.lit(1)).alias("rows"),
             F.array_sort(F.collect_set(month)).alias("months"),
         )

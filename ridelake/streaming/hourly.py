@@ -7,9 +7,10 @@ hour.  What counts therefore depends on the deliveries alone, not on how many
 files a batch takes, where the stream restarts or in which order files arrive.
 
 Each batch adds the hourly counts of its files to one table, ``cells``, under
-the file's content key with dynamic overwrite, so replayed batches and repeated
-files change nothing.  The closed, open and late counts are sums over the cells
-of current deliveries, and together hold every current trip that has a pickup
+the file's key with dynamic overwrite, so replayed batches and repeated files
+change nothing, and of a delivery that was landed again only the last landing
+counts.  The closed, open and late counts are sums over the cells of current
+deliveries, and together hold every current trip that has a pickup
 time.  A newer delivery of a file replaces the older one, and its trips are
 late where it came after their hour closed.
 """
@@ -32,6 +33,7 @@ CELLS_SCHEMA = StructType(
     [
         StructField("source_file", StringType()),
         StructField("landed_at", TimestampNTZType()),
+        StructField("landing", StringType()),
         StructField("hour_start", TimestampNTZType()),
         StructField("pickup_zone", LongType()),
         StructField("trips", LongType()),
@@ -49,6 +51,8 @@ def hour_start(ts: Column) -> Column:
 
 def judged_cells(cells: DataFrame, lateness: dt.timedelta) -> DataFrame:
     """Cells of current deliveries with ``hour_end`` and ``status``: closed, open or late."""
+    last = cells.groupBy("source_file", "landed_at").agg(F.max("landing").alias("landing"))
+    cells = join_small(cells, last, ["source_file", "landed_at", "landing"])
     deliveries = cells.groupBy("source_file", "landed_at").agg(F.max("latest_pickup").alias("latest_pickup"))
     newest = deliveries.agg(F.max("latest_pickup")).first()[0]
     seen = with_earlier_max(deliveries, "latest_pickup", "seen_before")
@@ -77,6 +81,7 @@ class HourlyDemand:
             "file_key",
             "source_file",
             "landed_at",
+            "landing",
             hour_start(F.col("pickup_datetime")).alias("hour_start"),
             F.col("PULocationID").alias("pickup_zone"),
         ).agg(F.count(F.lit(1)).alias("trips"), F.max("pickup_datetime").alias("latest_pickup"))

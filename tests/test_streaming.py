@@ -160,3 +160,24 @@ def test_repeated_files_count_once_and_part_files_all_count(spark, tmp_path):
         assert store.trips().count() == store.index().agg(F.sum("rows")).first()[0] == len(rows)
         alerts = run_delivery_alerts(spark, landing, f"{root}/alerts{files}", f"{root}/alerts-ck{files}", files).alerts()
         assert [r["rows"] for r in alerts.collect()] == [len(rows)]
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_delivery_landed_again_in_other_part_files_counts_once(spark, tmp_path, files):
+    """A made-up delivery with a repeated trip, landed twice and split differently each time."""
+    source, at = "source/2021/fhvhv_tripdata_2021-05.parquet", T(2022, 1, 1)
+    rows = [trip_row("HV0003", T(2021, 5, d, 8), T(2021, 5, d, 8, 5), d, source, at) for d in (1, 2, 3, 1, 2, 3)]
+    root, clock = str(tmp_path), time.time() - 50_000
+    for i, (landing, part) in enumerate([(1, rows[:3]), (1, rows[3:]), (2, rows[:2]), (2, rows[2:])]):
+        folder = f"{root}/in/landing={landing}/part{i}"
+        spark.createDataFrame(part, TRIP_RECORDS).coalesce(1).write.parquet(folder)
+        for path in glob.glob(f"{folder}/*.parquet"):
+            os.utime(path, (clock + i, clock + i))
+    args = spark, f"{root}/in/*/*/*.parquet"
+    store = run_incremental_refresh(*args, f"{root}/state", f"{root}/ck", files)
+    assert store.trips().count() == len(rows)
+    assert store.report("popular_locations").agg(F.sum("trips")).first()[0] == len(rows)
+    alerts = run_delivery_alerts(*args, f"{root}/alerts", f"{root}/alerts-ck", files).alerts()
+    assert [r["rows"] for r in alerts.collect()] == [len(rows)]
+    demand = run_hourly_demand(*args, f"{root}/hours", f"{root}/hours-ck", max_files_per_trigger=files)
+    assert sum(r["trips"] for status in STATUSES for r in demand.demand(status).collect()) == len(rows)
