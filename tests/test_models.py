@@ -3,6 +3,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.operators.graph import pagerank
 from ridelake.plans import models
@@ -133,3 +134,22 @@ def test_wait_model_needs_an_earlier_month(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), [trip_row("HV0003", start, start, 4, file, at)])
     with pytest.raises(ValueError, match="earlier month"):
         models.eta_wait_model(spark, folder, f"{tmp_path}/out")
+
+
+def test_wait_model_fits_on_partitions_of_bounded_size(spark, tmp_path, monkeypatch):
+    at, file = dt.datetime(2022, 1, 1), "source/2021/fhvhv_tripdata_2021-05.parquet"
+    start = dt.datetime(2021, 5, 1, 8)
+    times = [start + dt.timedelta(hours=i) for i in range(200)] + [start + dt.timedelta(days=40)]
+    folder = write_tables(spark, str(tmp_path), [trip_row("HV0003", t, t, 4, file, at) for t in times])
+    sizes = []
+
+    class Recorded(models.Pipeline):
+        def fit(self, rows):
+            sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+            return super().fit(rows)
+
+    stages = models.wait_model_pipeline(max_iter=1, max_depth=1).getStages()
+    monkeypatch.setattr(models, "wait_model_pipeline", lambda: Recorded(stages=stages))
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 10, raising=False)
+    assert [r["test_rows"] for r in models.eta_wait_model(spark, folder, f"{tmp_path}/out").collect()] == [1]
+    assert sum(sizes) == 200 and max(sizes) <= 11
