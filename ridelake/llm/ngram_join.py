@@ -13,7 +13,8 @@
    the second pass, after filters on size and on the shingle's position.
    Members of the groups left are expanded and verified on their whole sets.
 
-A group of n copies so costs about n comparisons, not n * n.
+A group of n copies so costs about n comparisons, not n * n. Whole sets are
+large. They leave the task that made them only for nodes of a pair to verify.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
@@ -70,14 +71,26 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, length: int, whole
     return columns.mapInArrow(sets, f"id {id_type}, n bigint, node bigint, hashes array<bigint>")
 
 
+def _shared_hashes(hashes: DataFrame) -> DataFrame:
+    """Rows whose ``hash`` other rows have too, with the number of its ``uses``."""
+    return hashes.withColumn("uses", F.count("*").over(Window.partitionBy("hash"))).where("uses > 1")
+
+
 def _may_have_partners(nodes: DataFrame, percent: int) -> DataFrame:
     """Nodes that share enough of their smallest hashes with other nodes."""
-    hashes = nodes.select("node", F.explode("hashes").alias("hash"))
-    shared = hashes.groupBy("hash").count().where("count > 1").select("hash")
-    counts = hashes.join(shared, "hash").groupBy("node").agg(F.count("*").alias("shared"))
+    shared = _shared_hashes(nodes.select("node", F.explode("hashes").alias("hash")))
+    counts = shared.groupBy("node").agg(F.count("*").alias("shared"))
     whole = F.col("n") * 100 <= SAMPLE_SIZE * percent  # then all partners' sets are in their samples too
     needed = F.when(whole, F.ceil(F.col("n") * percent / 100)).otherwise(least_shared(SAMPLE_SIZE, percent))
-    return nodes.join(counts, "node").where(F.col("shared") >= needed).select("id", "node", "n")
+    return nodes.select("id", "node", "n").join(counts, "node").where(F.col("shared") >= needed).select("id", "node", "n")
+
+
+def _rare_first(uses: Column, hash: Column) -> Column:
+    """One number for a shingle, smaller for rare ones: its uses, up to 15 bits, before 48 bits of its hash.
+
+    Shingles with the same number only give more pairs to verify.
+    """
+    return F.shiftleft(F.least(uses, F.lit((1 << 15) - 1)), 48).bitwiseOR(F.shiftrightunsigned(hash, 16))
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -86,19 +99,18 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     ``left`` is the number of shingles from that one on, which bounds what two
     sets share if it is the first they have in common.
     """
-    hashes = sets.select("node", "n", F.explode("hashes").alias("hash"))
-    common = hashes.groupBy("hash").agg(F.count("*").alias("uses")).where("uses > 1")
     ordered = (
-        hashes.join(common, "hash")
-        .groupBy("node", "n")
-        .agg(F.array_sort(F.collect_list(F.struct("uses", "hash"))).alias("shared"))
+        _shared_hashes(sets.select("node", F.explode("hashes").alias("hash")))
+        .groupBy("node")
+        .agg(F.array_sort(F.collect_list(_rare_first(F.col("uses"), F.col("hash")))).alias("shared"))
+        .join(sets.select("node", "n"), "node")
         .withColumn("own", F.col("n") - F.size("shared"))
         .withColumn("room", (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - F.col("own")).cast("int"))
         .where("room > 0")
     )
     prefix = F.transform(
         F.slice("shared", 1, F.col("room")),
-        lambda x, i: F.struct(x["hash"].alias("hash"), (F.col("n") - F.col("own") - i).alias("left")),
+        lambda x, i: F.struct(x.alias("hash"), (F.col("n") - F.col("own") - i).alias("left")),
     )
     # A shingle that no other node has makes the whole prefix the node's own.
     group = F.when(F.col("own") == 0, F.xxhash64("n", "prefix")).otherwise(F.col("node"))
@@ -107,6 +119,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose whole sets are similar enough."""
+    pairs = written(pairs, "pairs")
+    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
     a = sets.select(F.col("node").alias("a"), F.col("hashes").alias("in_a"))
     b = sets.select(F.col("node").alias("b"), F.col("hashes").alias("in_b"))
     both = F.size(F.array_intersect("in_a", "in_b"))
@@ -179,8 +193,10 @@ def near_duplicates(
     wanted = chosen.select(F.col("id").alias("wanted"))
     candidates = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
     sets = shingle_sets(candidates, "id", "text", length, whole=True)
-    sets = sets.join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"]).select("node", "n", "hashes")
+    sets = sets.join(chosen.select("node"), "node", "left_semi").select("node", "n", "hashes")
     sets = written(sets, "shingle_sets")
+    if sets.count() > chosen.count():  # rows that share an id
+        sets = written(sets.dropDuplicates(["node"]), "shingle_sets")
 
     grouped = written(_prefixes(sets, percent), "prefixes")
     links = written(_verified(_hub_pairs(grouped, percent), sets, percent), "links")

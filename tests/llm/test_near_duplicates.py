@@ -2,8 +2,10 @@ import random
 
 import pytest
 
+from ridelake.llm import ngram_join
 from ridelake.llm.ngram_join import least_shared, near_duplicates
 from ridelake.llm.vector_links import linked_vectors, tables_needed
+from tests.oracle import plan_text
 
 
 def _smallest_reachable(ids, linked):
@@ -57,6 +59,20 @@ def test_an_empty_table_has_no_duplicates(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_hashes_of_sets_are_shuffled_once_to_find_shared_ones(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SAMPLE_SIZE", 2)
+    join_by = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(join_by)
+    spark.conf.set(join_by, "-1")  # as for large tables
+    sets = spark.createDataFrame([(1, 1, 2, [5, 6]), (2, 2, 2, [5, 7])], "id long, node long, n long, hashes array<long>")
+    plans = []
+    for found in (ngram_join._may_have_partners(sets, 50), ngram_join._prefixes(sets, 50)):
+        plans.append(plan_text(found))
+        assert {r["node"] for r in found.collect()} == {1, 2}
+    spark.conf.set(join_by, before)
+    assert [plan.count("hashpartitioning(hash") for plan in plans] == [1, 1]
+
+
 def test_samples_of_similar_sets_share_enough():
     assert 0 < least_shared(32, 80) <= least_shared(32, 90) < 32
     assert tables_needed(2) < tables_needed(6)
