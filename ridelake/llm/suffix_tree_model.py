@@ -99,22 +99,30 @@ def _may_have(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def _counted(texts: DataFrame, length: int, contexts: np.ndarray | None = None) -> DataFrame:
-    """Uses ``n`` of each run of ``length`` tokens by ``context`` and ``key``, where the filter has the context."""
-    filter_of = texts.sparkSession.sparkContext.broadcast(contexts)
+def _counted(
+    texts: DataFrame, length: int, contexts: np.ndarray | None = None, suffixes: np.ndarray | None = None
+) -> DataFrame:
+    """Uses ``n`` of each run of ``length`` tokens by ``context`` and ``key``, where the filters have its context and suffix."""
+    filters = texts.sparkSession.sparkContext.broadcast((contexts, suffixes))
 
     def found(batches):
         for batch in batches:
             for _, _, part in text_slices(batch.column(0)):
-                *_, (_, before, keys) = runs_of(*tokens_of(part), length)
-                if filter_of.value is not None:
-                    wanted = _may_have(filter_of.value, before)
+                *_, shorter, (at, before, keys) = [None, *runs_of(*tokens_of(part), length)]
+                contexts, suffixes = filters.value
+                if contexts is not None:
+                    wanted = np.flatnonzero(_may_have(contexts, before))
+                    ends, _, ending = shorter
+                    ending = ending[np.searchsorted(ends, at[wanted])]
+                    wanted = wanted[_may_have(suffixes, ending)]
                     before, keys = before[wanted], keys[wanted]
                 yield before, keys
 
     def summed(parts):
         keys, at, uses = np.unique(np.concatenate([p[1] for p in parts]), return_index=True, return_counts=True)
         before = np.concatenate([p[0] for p in parts])[at]
+        order = np.argsort(before)  # equal contexts in a row take little room in a shuffle
+        before, keys, uses = before[order], keys[order], uses[order]
         for i in range(0, len(keys), 1 << 16):
             cut = slice(i, i + (1 << 16))
             columns = [pa.array(before[cut].view(np.int64)), pa.array(keys[cut].view(np.int64)), pa.array(uses[cut])]
@@ -142,7 +150,9 @@ def grown_tree(texts: DataFrame, words: DataFrame, unit: int) -> DataFrame:
     runs = words.select("key", "n", F.col("key").alias("first"), ((F.col("n") + 1) / F.lit(float(unit))).alias("chance"))
     for length in range(2, LONGEST_CONTEXT + 2):
         contexts = runs.where(F.col("n") >= STATE_USES)
-        pairs = _counted(texts, length, _key_filter(contexts)).where(F.col("n") >= PAIR_USES)
+        # A run is used no more than the shorter one that it ends with.
+        often = _key_filter(runs.where(F.col("n") >= PAIR_USES))
+        pairs = _counted(texts, length, _key_filter(contexts), often).where(F.col("n") >= PAIR_USES)
         contexts = contexts.select(F.col("key").alias("context"), F.col("n").alias("total"), "first")
         # The shorter run is used at least as often, and so is its context: both are counted.
         pairs = pairs.join(contexts, "context").withColumn("suffix", _without_first(F.col("key"), F.col("first"), length))

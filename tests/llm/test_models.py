@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.llm import suffix_tree_model
 from ridelake.llm.quality import with_quality
 from ridelake.llm.source_mix import mixed_sources
 from ridelake.llm.suffix_tree_model import text_scores
@@ -28,6 +29,20 @@ def test_scores_of_word_frequencies_and_contexts(spark):
     assert tuple(unseen) == (0, len(texts))
 
 
+def test_runs_that_end_with_a_rare_word_are_left_out_before_counting(spark, monkeypatch):
+    counted, sizes = suffix_tree_model._counted, {}
+
+    def recorded(texts, length, *filters):
+        found = counted(texts, length, *filters)
+        sizes[length] = found.count()
+        return found
+
+    monkeypatch.setattr(suffix_tree_model, "_counted", recorded)
+    texts = spark.createDataFrame([(i, f"often rare{i}") for i in range(50)], "doc_id long, text string")
+    text_scores(texts, texts).collect()
+    assert sizes[1] == 52 and sizes[2] == 0
+
+
 def test_phrases_teach_the_same_in_a_larger_corpus(spark):
     """A phrase that is used 60 times tells its last word by the three before it, whatever else there is to learn."""
     rows = [(i, f"{a} {b} {c} {last}") for i in range(60) for a, last in (("one", "red"), ("two", "blue")) for b, c in [("big", "warm")]]
