@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,18 +100,15 @@ def _may_have(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def _counted(
-    texts: DataFrame, length: int, contexts: np.ndarray | None = None, suffixes: np.ndarray | None = None
-) -> DataFrame:
-    """Uses ``n`` of each run of ``length`` tokens by ``context`` and ``key``, where the filters have its context and suffix."""
-    filters = texts.sparkSession.sparkContext.broadcast((contexts, suffixes))
+def _counted(texts: DataFrame, length: int, filters: Broadcast | None = None) -> DataFrame:
+    """Uses ``n`` of each run of ``length`` tokens by ``context`` and ``key``, where two filters have its context and suffix."""
 
     def found(batches):
         for batch in batches:
             for _, _, part in text_slices(batch.column(0)):
                 *_, shorter, (at, before, keys) = [None, *runs_of(*tokens_of(part), length)]
-                contexts, suffixes = filters.value
-                if contexts is not None:
+                if filters is not None:
+                    contexts, suffixes = filters.value
                     wanted = np.flatnonzero(_may_have(contexts, before))
                     ends, _, ending = shorter
                     ending = ending[np.searchsorted(ends, at[wanted])]
@@ -151,13 +149,15 @@ def grown_tree(texts: DataFrame, words: DataFrame, unit: int) -> DataFrame:
     for length in range(2, LONGEST_CONTEXT + 2):
         contexts = runs.where(F.col("n") >= STATE_USES)
         # A run is used no more than the shorter one that it ends with.
-        often = _key_filter(runs.where(F.col("n") >= PAIR_USES))
-        pairs = _counted(texts, length, _key_filter(contexts), often).where(F.col("n") >= PAIR_USES)
+        often = runs.where(F.col("n") >= PAIR_USES)
+        filters = texts.sparkSession.sparkContext.broadcast((_key_filter(contexts), _key_filter(often)))
+        pairs = _counted(texts, length, filters).where(F.col("n") >= PAIR_USES)
         contexts = contexts.select(F.col("key").alias("context"), F.col("n").alias("total"), "first")
         # The shorter run is used at least as often, and so is its context: both are counted.
         pairs = pairs.join(contexts, "context").withColumn("suffix", _without_first(F.col("key"), F.col("first"), length))
         shorter = runs.select(F.col("key").alias("suffix"), F.col("chance").alias("before"))
         pairs = written(pairs.join(shorter, "suffix").drop("suffix"), "runs")
+        filters.destroy()  # every machine has a copy on its disk
 
         gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before")))
         left = (F.first("total") - F.sum("n") + SMOOTHING) / (F.first("total") + SMOOTHING)
