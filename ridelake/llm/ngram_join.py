@@ -23,10 +23,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
+from ridelake.llm.key_filter import bits_for, key_filter, may_have
 from ridelake.llm.tables import written
 from ridelake.llm.words import WHITE_SPACE, distinct_shingles, hash_words, scrambled, text_slices
 
@@ -46,31 +48,61 @@ def least_shared(sample: int, percent: int) -> int:
     return sample
 
 
-def shingle_sets(docs: DataFrame, id_col: str, text_col: str, length: int, whole: bool) -> DataFrame:
-    """Per row its id, the size and the key of its shingle set, and the smallest hashes or the whole set."""
+def shingle_sets(docs: DataFrame, id_col: str, text_col: str, length: int, wanted: Broadcast | None = None) -> DataFrame:
+    """Per row its id, the size and the key of its shingle set, and the set's smallest hashes.
+
+    With a filter of ``wanted`` rows (see ``_row_keys``) only those, each with its whole set.
+    """
 
     def sets(batches):
         for batch in batches:
+            if wanted is not None:
+                batch = batch.filter(pa.array(may_have(wanted.value, batch.column(2).to_numpy().view(np.uint64))))
+            ids = batch.column(2).to_numpy().view(np.uint64)
             for start, end, texts in text_slices(batch.column(1), SLICE_BYTES):
                 found = list(distinct_shingles(hash_words(texts, WHITE_SPACE), length))
-                keys = [scrambled(x).sum(dtype=np.uint64) for x in found]
-                hashes = [(x if whole else x[:SAMPLE_SIZE]).view(np.int64) for x in found]
+                keys = np.array([scrambled(x).sum(dtype=np.uint64) for x in found], np.uint64)
+                hashes = [(x[:SAMPLE_SIZE] if wanted is None else x).view(np.int64) for x in found]
                 offsets = np.cumsum([0, *map(len, hashes)])
-                yield pa.RecordBatch.from_arrays(
+                made = pa.RecordBatch.from_arrays(
                     [
                         batch.column(0)[start:end],
                         pa.array(list(map(len, found)), pa.int64()),
-                        pa.array(np.array(keys, np.uint64).view(np.int64)),
+                        pa.array(keys.view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(hashes))),
                     ],
                     ["id", "n", "node", "hashes"],
                 )
+                yield made if wanted is None else made.filter(pa.array(may_have(wanted.value, ids[start:end] ^ keys)))
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    columns = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    columns = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.xxhash64(id_col))
     return columns.mapInArrow(sets, f"id {id_type}, n bigint, node bigint, hashes array<bigint>")
 
 
+def _row_keys(chosen: DataFrame) -> DataFrame:
+    """Two keys for each ``id`` and ``node``: one tells rows apart before their texts are read, one after."""
+    by_id = F.xxhash64("id")
+    return chosen.select(F.explode(F.array(by_id, by_id.bitwiseXOR(F.col("node")))).alias("key"))
+
+
+def _whole_sets(docs: DataFrame, id_col: str, text_col: str, length: int, chosen: DataFrame) -> DataFrame:
+    """The whole shingle set of every chosen node, once.
+
+    Tasks pick the rows by a filter, so no text is shuffled. The few other nodes that pass it do no harm.
+    """
+    keys = _row_keys(chosen)
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(keys, bits_for(2 * chosen.count())))
+    sets = written(shingle_sets(docs, id_col, text_col, length, wanted).drop("id"), "shingle_sets")
+    wanted.destroy()
+    again = sets.groupBy("node").count().where("count > 1").select("node")
+    if again.isEmpty():
+        return sets
+    again = written(again, "repeated")  # mostly rows that share an id
+    once = sets.join(again, "node", "left_anti")
+    return written(once.union(sets.join(again, "node", "left_semi").dropDuplicates(["node"])), "shingle_sets")
+
+
 def _shared_hashes(hashes: DataFrame) -> DataFrame:
     """Rows whose ``hash`` other rows have too, with the number of its ``uses``."""
     return hashes.withColumn("uses", F.count("*").over(Window.partitionBy("hash"))).where("uses > 1")
@@ -186,18 +218,10 @@ def near_duplicates(
     id are kept and get the smallest id of their component, null if it has none.
     An empty table gives an empty result, and other columns play no part.
     """
-    rows = written(shingle_sets(docs, id_col, text_col, length, whole=False), "shingles")
+    rows = written(shingle_sets(docs, id_col, text_col, length), "shingles")
     nodes = rows.where("n > 0").groupBy("node", "n").agg(F.min("id").alias("id"), F.first("hashes").alias("hashes"))
     chosen = written(_may_have_partners(nodes, percent), "candidates")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    wanted = chosen.select(F.col("id").alias("wanted"))
-    candidates = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = shingle_sets(candidates, "id", "text", length, whole=True)
-    sets = sets.join(chosen.select("node"), "node", "left_semi").select("node", "n", "hashes")
-    sets = written(sets, "shingle_sets")
-    if sets.count() > chosen.count():  # rows that share an id
-        sets = written(sets.dropDuplicates(["node"]), "shingle_sets")
-
+    sets = _whole_sets(docs, id_col, text_col, length, chosen)
     grouped = written(_prefixes(sets, percent), "prefixes")
     links = written(_verified(_hub_pairs(grouped, percent), sets, percent), "links")
     more = _verified(_remaining_pairs(grouped, connected_components(links), percent), sets, percent)

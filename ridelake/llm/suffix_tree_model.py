@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.key_filter import key_filter, may_have
 from ridelake.llm.tables import written
 from ridelake.llm.words import WHITE_SPACE, hash_words, text_slices
 
@@ -36,10 +37,9 @@ SMOOTHING = 5.0
 END = np.uint64(0)
 #: Bits by which a run's key turns for each further word.
 TURN = 13
-#: Runs whose values every task has, and bits of the filters for keys of all others. They
-#: bound a task's memory; for larger trees more rows are joined, with the same result.
+#: Runs whose values every task has. Like the filters for keys of all others, they bound
+#: a task's memory; for larger trees more rows are joined, with the same result.
 COMMON_RUNS = 1 << 20
-FILTER_BITS = 1 << 27
 KEYS_AT_ONCE = 1 << 21
 
 
@@ -81,25 +81,6 @@ def _without_first(key: Column, first: Column, length: int) -> Column:
     return key.bitwiseXOR(F.shiftleft(first, turn).bitwiseOR(F.shiftrightunsigned(first, 64 - turn)))
 
 
-def _key_filter(keys: DataFrame) -> np.ndarray:
-    """Bits that are set at both places of every ``key``."""
-    places = F.array(*(F.shiftrightunsigned("key", by).bitwiseAND(F.lit(FILTER_BITS - 1)) for by in (0, 32)))
-    bits = keys.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("cell"))
-    table = bits.agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
-    cells = np.zeros(FILTER_BITS >> 6, np.uint64)
-    cells[table.column("cell").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
-    return cells
-
-
-def _may_have(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """False only for keys that the filter was not made of."""
-    found = np.ones(len(keys), bool)
-    for by in (0, 32):
-        place = (keys >> np.uint64(by)) & np.uint64(FILTER_BITS - 1)
-        found &= (cells[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
-    return found
-
-
 def _counted(texts: DataFrame, length: int, filters: Broadcast | None = None) -> DataFrame:
     """Uses ``n`` of each run of ``length`` tokens by ``context`` and ``key``, where two filters have its context and suffix."""
 
@@ -109,10 +90,10 @@ def _counted(texts: DataFrame, length: int, filters: Broadcast | None = None) ->
                 *_, shorter, (at, before, keys) = [None, *runs_of(*tokens_of(part), length)]
                 if filters is not None:
                     contexts, suffixes = filters.value
-                    wanted = np.flatnonzero(_may_have(contexts, before))
+                    wanted = np.flatnonzero(may_have(contexts, before))
                     ends, _, ending = shorter
                     ending = ending[np.searchsorted(ends, at[wanted])]
-                    wanted = wanted[_may_have(suffixes, ending)]
+                    wanted = wanted[may_have(suffixes, ending)]
                     before, keys = before[wanted], keys[wanted]
                 yield before, keys
 
@@ -150,7 +131,7 @@ def grown_tree(texts: DataFrame, words: DataFrame, unit: int) -> DataFrame:
         contexts = runs.where(F.col("n") >= STATE_USES)
         # A run is used no more than the shorter one that it ends with.
         often = runs.where(F.col("n") >= PAIR_USES)
-        filters = texts.sparkSession.sparkContext.broadcast((_key_filter(contexts), _key_filter(often)))
+        filters = texts.sparkSession.sparkContext.broadcast((key_filter(contexts), key_filter(often)))
         pairs = _counted(texts, length, filters).where(F.col("n") >= PAIR_USES)
         contexts = contexts.select(F.col("key").alias("context"), F.col("n").alias("total"), "first")
         # The shorter run is used at least as often, and so is its context: both are counted.
@@ -208,7 +189,7 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unit = total + distinct + 1
     tree = written(grown_tree(texts, words, unit), "tree")
-    shared = context.broadcast((_common_runs(tree), _key_filter(tree)))
+    shared = context.broadcast((_common_runs(tree), key_filter(tree)))
 
     def score(batches):
         common, others = shared.value
@@ -223,7 +204,7 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                     for own, values in zip(sums, common[1:], strict=True):
                         own[at[found]] += values[slot[found]]
                     rest = np.flatnonzero(~found)
-                    rest = rest[_may_have(others, keys[rest])]
+                    rest = rest[may_have(others, keys[rest])]
                     places.append(at[rest])
                     joined.append(keys[rest])
                 places, joined = np.concatenate(places), np.concatenate(joined)

@@ -73,6 +73,25 @@ def test_hashes_of_sets_are_shuffled_once_to_find_shared_ones(spark, monkeypatch
     assert [plan.count("hashpartitioning(hash") for plan in plans] == [1, 1]
 
 
+def test_texts_are_not_shuffled_to_find_whole_sets(spark, monkeypatch):
+    join_by, plans = "spark.sql.autoBroadcastJoinThreshold", []
+    written = ngram_join.written
+
+    def recorded(df, name):
+        if name == "shingle_sets":
+            plans.append(plan_text(df))
+        return written(df, name)
+
+    monkeypatch.setattr(ngram_join, "written", recorded)
+    before = spark.conf.get(join_by)
+    spark.conf.set(join_by, "-1")  # as for large tables
+    rows = [(1, "a b c d e f g h"), (2, "A b c d e f g h"), (3, "nothing like the others here")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spark.conf.set(join_by, before)
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3}
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_samples_of_similar_sets_share_enough():
     assert 0 < least_shared(32, 80) <= least_shared(32, 90) < 32
     assert tables_needed(2) < tables_needed(6)
