@@ -10,11 +10,16 @@ training texts. It stays in tables. The logarithm of a word's chance is a sum of
 one value for each run of words that ends there, so a text's score needs only a
 join of its runs with the tree. Values of the most used runs are sent to every
 task, which gives the same sums with fewer rows to join.
+
+Most of the disk goes to shuffled runs. Pairs of words, the most numerous runs, are
+therefore counted in parts, and texts are scored in parts; what a part shuffled is
+deleted before the next one starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +28,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.config import new_output_dir
 from ridelake.llm.key_filter import key_filter, may_have
-from ridelake.llm.tables import written
+from ridelake.llm.tables import shuffles_dropped, written
 from ridelake.llm.words import WHITE_SPACE, hash_words, text_slices
 
 LONGEST_CONTEXT = 3
@@ -41,6 +47,10 @@ TURN = 13
 #: a task's memory; for larger trees more rows are joined, with the same result.
 COMMON_RUNS = 1 << 20
 KEYS_AT_ONCE = 1 << 21
+#: Parts in which pairs of words are counted, and in which texts are scored. Each part of
+#: the pairs reads all training texts, and each part of the texts shuffles the tree.
+PAIR_PARTS = 2
+TEXT_PARTS = 3
 
 
 class Common(NamedTuple):
@@ -81,25 +91,37 @@ def _without_first(key: Column, first: Column, length: int) -> Column:
     return key.bitwiseXOR(F.shiftleft(first, turn).bitwiseOR(F.shiftrightunsigned(first, 64 - turn)))
 
 
-def _counted(texts: DataFrame, length: int, filters: Broadcast | None = None) -> DataFrame:
-    """Uses ``n`` of each run of ``length`` tokens by ``context`` and ``key``, where two filters have its context and suffix."""
+def _counted(
+    texts: DataFrame, length: int, filters: Broadcast | None = None, part: int = 0, parts: int = 1
+) -> DataFrame:
+    """Uses ``n`` of each run of ``length`` tokens by ``context`` and ``key``, where two filters have its context and suffix.
+
+    Of several ``parts``, each has the runs of other keys.
+    """
 
     def found(batches):
         for batch in batches:
-            for _, _, part in text_slices(batch.column(0)):
-                *_, shorter, (at, before, keys) = [None, *runs_of(*tokens_of(part), length)]
+            for _, _, some in text_slices(batch.column(0)):
+                *_, shorter, (at, before, keys) = [None, *runs_of(*tokens_of(some), length)]
+                if parts > 1:
+                    own = np.flatnonzero((keys >> np.uint64(48)) % np.uint64(parts) == part)
+                    at, before, keys = at[own], before[own], keys[own]
                 if filters is not None:
                     contexts, suffixes = filters.value
                     wanted = np.flatnonzero(may_have(contexts, before))
                     ends, _, ending = shorter
-                    ending = ending[np.searchsorted(ends, at[wanted])]
-                    wanted = wanted[may_have(suffixes, ending)]
+                    by_end = np.zeros(ends.max(initial=-1) + 1, np.uint64)
+                    by_end[ends] = ending
+                    wanted = wanted[may_have(suffixes, by_end[at[wanted]])]
                     before, keys = before[wanted], keys[wanted]
                 yield before, keys
 
-    def summed(parts):
-        keys, at, uses = np.unique(np.concatenate([p[1] for p in parts]), return_index=True, return_counts=True)
-        before = np.concatenate([p[0] for p in parts])[at]
+    def summed(runs):
+        before, keys = (np.concatenate(column) for column in zip(*runs, strict=True))
+        order = np.argsort(keys)  # any use of a run tells its context, so this need not be stable
+        keys = keys[order]
+        at = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
+        before, keys, uses = before[order[at]], keys[at], np.diff(at, append=len(keys))
         order = np.argsort(before)  # equal contexts in a row take little room in a shuffle
         before, keys, uses = before[order], keys[order], uses[order]
         for i in range(0, len(keys), 1 << 16):
@@ -108,15 +130,15 @@ def _counted(texts: DataFrame, length: int, filters: Broadcast | None = None) ->
             yield pa.RecordBatch.from_arrays(columns, ["context", "key", "n"])
 
     def count(batches):
-        parts, size = [], 0
-        for part in found(batches):
-            parts.append(part)
-            size += len(part[1])
+        runs, size = [], 0
+        for some in found(batches):
+            runs.append(some)
+            size += len(some[1])
             if size >= KEYS_AT_ONCE:
-                yield from summed(parts)
-                parts, size = [], 0
-        if parts:
-            yield from summed(parts)
+                yield from summed(runs)
+                runs, size = [], 0
+        if runs:
+            yield from summed(runs)
 
     counts = texts.mapInArrow(count, "context bigint, key bigint, n bigint")
     return counts.groupBy(*(["context"] if length > 1 else []), "key").agg(F.sum("n").alias("n"))
@@ -132,13 +154,15 @@ def grown_tree(texts: DataFrame, words: DataFrame, unit: int) -> DataFrame:
         # A run is used no more than the shorter one that it ends with.
         often = runs.where(F.col("n") >= PAIR_USES)
         filters = texts.sparkSession.sparkContext.broadcast((key_filter(contexts), key_filter(often)))
-        pairs = _counted(texts, length, filters).where(F.col("n") >= PAIR_USES)
+        parts = PAIR_PARTS if length == 2 else 1
+        counts = (_counted(texts, length, filters, part, parts) for part in range(parts))
+        pairs = reduce(DataFrame.union, [written(c.where(F.col("n") >= PAIR_USES), "counts") for c in counts])
+        filters.destroy()  # every machine has a copy on its disk
         contexts = contexts.select(F.col("key").alias("context"), F.col("n").alias("total"), "first")
         # The shorter run is used at least as often, and so is its context: both are counted.
         pairs = pairs.join(contexts, "context").withColumn("suffix", _without_first(F.col("key"), F.col("first"), length))
         shorter = runs.select(F.col("key").alias("suffix"), F.col("chance").alias("before"))
         pairs = written(pairs.join(shorter, "suffix").drop("suffix"), "runs")
-        filters.destroy()  # every machine has a copy on its disk
 
         gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before")))
         left = (F.first("total") - F.sum("n") + SMOOTHING) / (F.first("total") + SMOOTHING)
@@ -183,13 +207,18 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     a null id; other columns play no part. Without training texts every token
     is unseen.
     """
-    context = docs.sparkSession.sparkContext
+    with shuffles_dropped(docs.sparkSession):
+        return _text_scores(docs, training, id_col, text_col)
+
+
+def _text_scores(docs: DataFrame, training: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    spark = docs.sparkSession
     texts = training.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     words = written(_counted(texts, 1), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unit = total + distinct + 1
     tree = written(grown_tree(texts, words, unit), "tree")
-    shared = context.broadcast((_common_runs(tree), key_filter(tree)))
+    shared = spark.sparkContext.broadcast((_common_runs(tree), key_filter(tree)))
 
     def score(batches):
         common, others = shared.value
@@ -224,20 +253,27 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 )
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"id {id_type}, n_tokens bigint, known bigint, base double, score double, keys array<bigint>"
-    )
-    scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    kinds = f"id {id_type}, n_tokens bigint, known bigint, base double, score double, keys array<bigint>"
+    each = F.col("n_tokens") * F.log10(F.lit(float(unit)))
     names = ("known", "base", "score")
-    sums = scored.select("row", F.explode("keys").alias("key")).join(tree, "key").groupBy("row")
-    sums = sums.agg(*(F.sum(name).alias(f"more_{name}") for name in names))
     known, base, score_sum = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in names)
-    each = F.col("n_tokens") * F.log10(F.lit(float(unit)))
-    return scored.join(sums, "row", "left").select(
-        F.col("id").alias(id_col),
-        "n_tokens",
-        known.alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        (base - each).alias("base_score"),
-        (score_sum - each).alias("score"),
-    )
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    path, parts = new_output_dir(spark, "keys"), []
+    for part in range(TEXT_PARTS):
+        own = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(TEXT_PARTS)) == part).mapInArrow(score, kinds)
+        own = own.withColumn("row", F.monotonically_increasing_id())
+        own.write.mode("overwrite").parquet(path)  # the keys of the part before are no longer needed
+        scored = spark.read.schema(own.schema).parquet(path)
+        sums = scored.select("row", F.explode("keys").alias("key")).join(tree, "key").groupBy("row")
+        sums = sums.agg(*(F.sum(name).alias(f"more_{name}") for name in names))
+        scores = scored.join(sums, "row", "left").select(
+            F.col("id").alias(id_col),
+            "n_tokens",
+            known.alias("n_known"),
+            F.lit(total).cast("bigint").alias("train_tokens"),
+            (base - each).alias("base_score"),
+            (score_sum - each).alias("score"),
+        )
+        parts.append(written(scores, "scores"))
+    shared.destroy()
+    return reduce(DataFrame.union, parts)

@@ -9,6 +9,7 @@ from ridelake.llm import suffix_tree_model
 from ridelake.llm.quality import with_quality
 from ridelake.llm.source_mix import mixed_sources
 from ridelake.llm.suffix_tree_model import text_scores
+from ridelake.llm.tables import DROP_SHUFFLES
 from ridelake.llm.toxicity import with_toxicity
 from ridelake.llm.url_filter import LEAST_USES, MAX_ORDER, SMOOTHING, context_counts, judged_urls, log_ratios
 
@@ -43,6 +44,36 @@ def test_runs_that_end_with_a_rare_word_are_left_out_before_counting(spark, monk
     assert sizes[1] == 52 and sizes[2] == 0
 
 
+def test_shuffled_runs_are_deleted_while_texts_are_scored(spark, monkeypatch):
+    """No query of the model leaves its shuffle files to a later clean-up, and the session's own setting stays."""
+    seen, write = [], suffix_tree_model.written
+
+    def recorded(df, name):
+        seen.append((name, spark.conf.get(DROP_SHUFFLES)))
+        return write(df, name)
+
+    monkeypatch.setattr(suffix_tree_model, "written", recorded)
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    texts = spark.createDataFrame([(i, f"one two w{i % 9}") for i in range(300)], "doc_id long, text string")
+    assert text_scores(texts, texts).count() == 300
+    assert {setting for _, setting in seen} == {"true"} and spark.conf.get(DROP_SHUFFLES, None) == before
+    assert [name for name, _ in seen].count("scores") == suffix_tree_model.TEXT_PARTS > 1
+
+
+def test_parts_of_pairs_and_texts_do_not_change_scores(spark, monkeypatch):
+    rng = random.Random(1)
+    rows = [(i % 350, " ".join(rng.choice("abcdefg") for _ in range(rng.randint(0, 40)))) for i in range(400)]
+    texts = spark.createDataFrame([*rows, (None, "a b"), (7, None)], "doc_id long, text string")
+    results = []
+    for parts in (1, 3):
+        monkeypatch.setattr(suffix_tree_model, "PAIR_PARTS", parts)
+        monkeypatch.setattr(suffix_tree_model, "TEXT_PARTS", parts)
+        monkeypatch.setattr(suffix_tree_model, "COMMON_RUNS", 4)  # most values come from the join
+        scores = text_scores(texts, texts).collect()
+        results.append(sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in scores))
+    assert results[0] == results[1] and len(results[0]) == 402
+
+
 def test_phrases_teach_the_same_in_a_larger_corpus(spark):
     """A phrase that is used 60 times tells its last word by the three before it, whatever else there is to learn."""
     rows = [(i, f"{a} {b} {c} {last}") for i in range(60) for a, last in (("one", "red"), ("two", "blue")) for b, c in [("big", "warm")]]
