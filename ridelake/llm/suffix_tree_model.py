@@ -11,9 +11,10 @@ one value for each run of words that ends there, so a text's score needs only a
 join of its runs with the tree. Values of the most used runs are sent to every
 task, which gives the same sums with fewer rows to join.
 
-Most of the disk goes to shuffled runs. Pairs of words, the most numerous runs, are
-therefore counted in parts, and texts are scored in parts; what a part shuffled is
-deleted before the next one starts.
+Most of the disk goes to shuffled runs. Tasks add up their runs and send them as
+arrays, one row for each group of keys, which takes little disk and time. Texts are
+scored in parts, and so are pairs of words counted, the most numerous runs; what a
+part shuffled is deleted before the next one starts.
 """
 
 from __future__ import annotations
@@ -47,6 +48,10 @@ TURN = 13
 #: a task's memory; for larger trees more rows are joined, with the same result.
 COMMON_RUNS = 1 << 20
 KEYS_AT_ONCE = 1 << 21
+#: Bytes of text whose runs one group adds up.
+GROUP_BYTES = 1 << 22
+#: Groups whose part of the tree is looked up in one task.
+GROUPS_IN_SLICE = 16
 #: Parts in which pairs of words are counted, and in which texts are scored. Each part of
 #: the pairs reads all training texts, and each part of the texts shuffles the tree.
 PAIR_PARTS = 2
@@ -91,12 +96,38 @@ def _without_first(key: Column, first: Column, length: int) -> Column:
     return key.bitwiseXOR(F.shiftleft(first, turn).bitwiseOR(F.shiftrightunsigned(first, 64 - turn)))
 
 
+def _groups_for(texts: DataFrame) -> int:
+    """A power of two of groups, each of which gets the runs of a few megabytes of text."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 2 << (size // GROUP_BYTES).bit_length()
+
+
+def _gathered(before: np.ndarray, keys: np.ndarray, groups: int) -> np.ndarray:
+    """An order of runs by group, in which equal runs and equal contexts mostly follow each other.
+
+    Leading bits of key and context are sorted in one number with the place, much faster than by ``argsort``.
+    """
+    own = groups.bit_length() - 1
+    low = np.uint64(len(keys).bit_length())
+    order = keys >> np.uint64(64 - own) << np.uint64(64 - own)
+    order |= before >> np.uint64(48) << np.uint64(48 - own)
+    order |= keys << np.uint64(own) >> np.uint64(16 + own)
+    order = order >> low << low | np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    return (order & ((np.uint64(1) << low) - np.uint64(1))).view(np.int64)
+
+
+def _first_of_equal(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
+
+
 def _counted(
-    texts: DataFrame, length: int, filters: Broadcast | None = None, part: int = 0, parts: int = 1
+    texts: DataFrame, length: int, groups: int, filters: Broadcast | None = None, part: int = 0, parts: int = 1
 ) -> DataFrame:
     """Uses ``n`` of each run of ``length`` tokens by ``context`` and ``key``, where two filters have its context and suffix.
 
-    Of several ``parts``, each has the runs of other keys.
+    Of several ``parts``, each has the runs of other keys. A task sends each group of keys
+    arrays of runs with their uses in the task, which takes far less time than a row a run.
     """
 
     def found(batches):
@@ -104,7 +135,7 @@ def _counted(
             for _, _, some in text_slices(batch.column(0)):
                 *_, shorter, (at, before, keys) = [None, *runs_of(*tokens_of(some), length)]
                 if parts > 1:
-                    own = np.flatnonzero((keys >> np.uint64(48)) % np.uint64(parts) == part)
+                    own = np.flatnonzero(keys % np.uint64(parts) == part)
                     at, before, keys = at[own], before[own], keys[own]
                 if filters is not None:
                     contexts, suffixes = filters.value
@@ -118,16 +149,20 @@ def _counted(
 
     def summed(runs):
         before, keys = (np.concatenate(column) for column in zip(*runs, strict=True))
-        order = np.argsort(keys)  # any use of a run tells its context, so this need not be stable
+        order = _gathered(before, keys, groups)
         keys = keys[order]
-        at = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
-        before, keys, uses = before[order[at]], keys[at], np.diff(at, append=len(keys))
-        order = np.argsort(before)  # equal contexts in a row take little room in a shuffle
-        before, keys, uses = before[order], keys[order], uses[order]
-        for i in range(0, len(keys), 1 << 16):
-            cut = slice(i, i + (1 << 16))
-            columns = [pa.array(before[cut].view(np.int64)), pa.array(keys[cut].view(np.int64)), pa.array(uses[cut])]
-            yield pa.RecordBatch.from_arrays(columns, ["context", "key", "n"])
+        at = _first_of_equal(keys)  # a run that is met again later is added up in its group
+        before, keys, uses = before[order[at]], keys[at], np.diff(at, append=len(keys)).astype(np.int32)
+        group = (keys >> np.uint64(65 - groups.bit_length())).view(np.int64)
+        first = _first_of_equal(group)
+        ends = np.append(first, len(keys))
+        arrays = [
+            pa.Array.from_buffers(
+                pa.binary(), len(first), [None, pa.py_buffer((ends * x.itemsize).astype(np.int32)), pa.py_buffer(x)]
+            )
+            for x in (before, keys, uses)
+        ]
+        return pa.RecordBatch.from_arrays([pa.array(group[first]), *arrays], ["group", "contexts", "keys", "uses"])
 
     def count(batches):
         runs, size = [], 0
@@ -135,16 +170,28 @@ def _counted(
             runs.append(some)
             size += len(some[1])
             if size >= KEYS_AT_ONCE:
-                yield from summed(runs)
+                yield summed(runs)
                 runs, size = [], 0
         if runs:
-            yield from summed(runs)
+            yield summed(runs)
 
-    counts = texts.mapInArrow(count, "context bigint, key bigint, n bigint")
-    return counts.groupBy(*(["context"] if length > 1 else []), "key").agg(F.sum("n").alias("n"))
+    def added(group):
+        before, keys, uses = (
+            np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
+            for name, kind in (("contexts", np.int64), ("keys", np.int64), ("uses", np.int32))
+        )
+        order = np.argsort(keys)  # any use of a run tells its context, so this need not be stable
+        keys = keys[order]
+        at = _first_of_equal(keys)
+        n = np.add.reduceat(uses[order], at, dtype=np.int64) if len(at) else at
+        counts = pa.RecordBatch.from_arrays([pa.array(x) for x in (before[order[at]], keys[at], n)], ["context", "key", "n"])
+        return pa.Table.from_batches(pa.Table.from_batches([counts]).to_batches(1 << 16), counts.schema)
 
+    runs = texts.mapInArrow(count, "group bigint, contexts binary, keys binary, uses binary")
+    return runs.groupBy("group").applyInArrow(added, "context bigint, key bigint, n bigint")
 
-def grown_tree(texts: DataFrame, words: DataFrame, unit: int) -> DataFrame:
+
+def grown_tree(texts: DataFrame, words: DataFrame, unit: int, groups: int) -> DataFrame:
     """What each run of words adds to the ``base`` and ``score`` of a text, by ``key``; ``known`` is 1 for single words."""
     plain = F.log10(F.col("n") + 1.0)
     values = words.select("key", "n", F.lit(1).alias("known"), plain.alias("base"), plain.alias("score"))
@@ -155,7 +202,7 @@ def grown_tree(texts: DataFrame, words: DataFrame, unit: int) -> DataFrame:
         often = runs.where(F.col("n") >= PAIR_USES)
         filters = texts.sparkSession.sparkContext.broadcast((key_filter(contexts), key_filter(often)))
         parts = PAIR_PARTS if length == 2 else 1
-        counts = (_counted(texts, length, filters, part, parts) for part in range(parts))
+        counts = (_counted(texts, length, groups, filters, part, parts) for part in range(parts))
         pairs = reduce(DataFrame.union, [written(c.where(F.col("n") >= PAIR_USES), "counts") for c in counts])
         filters.destroy()  # every machine has a copy on its disk
         contexts = contexts.select(F.col("key").alias("context"), F.col("n").alias("total"), "first")
@@ -184,13 +231,27 @@ def grown_tree(texts: DataFrame, words: DataFrame, unit: int) -> DataFrame:
 
 def _common_runs(tree: DataFrame) -> Common:
     """The most used run of each place."""
+    bits = COMMON_RUNS.bit_length() - 1
     place = F.col("key").bitwiseAND(F.lit(COMMON_RUNS - 1)).alias("place")
-    most = tree.groupBy(place).agg(F.max(F.struct("n", "key", "known", "base", "score")).alias("run"))
-    table = most.select("place", "run.key", "run.known", "run.base", "run.score").toArrow()
+    # Uses stand above the rest of the key in one number, whose maximum is found without sorting.
+    uses = F.shiftleft(F.least("n", F.lit((1 << (bits - 1)) - 1)), 64 - bits)
+    most = tree.groupBy(place).agg(F.max(uses.bitwiseOR(F.shiftrightunsigned("key", bits))).alias("run")).toArrow()
     common = Common(*(np.zeros(COMMON_RUNS, kind) for kind in (np.uint64, np.int64, np.float64, np.float64)))
-    at = table.column("place").to_numpy()
-    for name, column in common._asdict().items():
-        column[at] = table.column(name.removesuffix("s") if name == "keys" else name).to_numpy().view(column.dtype)
+    at = most.column("place").to_numpy()
+    common.keys[at] = most.column("run").to_numpy().view(np.uint64) << np.uint64(bits) | at.view(np.uint64)
+    chosen = tree.sparkSession.sparkContext.broadcast(common.keys)
+
+    def own(batches):
+        for batch in batches:
+            keys = batch.column(0).to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(chosen.value[keys & np.uint64(COMMON_RUNS - 1)] == keys))
+
+    values = tree.select("key", *Common._fields[1:])
+    table = values.mapInArrow(own, values.schema).toArrow()
+    chosen.destroy()
+    at = table.column("key").to_numpy() & (COMMON_RUNS - 1)
+    for name in Common._fields[1:]:
+        getattr(common, name)[at] = table.column(name).to_numpy()
     return common
 
 
@@ -214,10 +275,11 @@ def text_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
 def _text_scores(docs: DataFrame, training: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
     texts = training.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    words = written(_counted(texts, 1), "words")
+    groups = _groups_for(texts)
+    words = written(_counted(texts, 1, groups), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unit = total + distinct + 1
-    tree = written(grown_tree(texts, words, unit), "tree")
+    tree = written(grown_tree(texts, words, unit, groups), "tree")
     shared = spark.sparkContext.broadcast((_common_runs(tree), key_filter(tree)))
 
     def score(batches):
@@ -227,11 +289,14 @@ def _text_scores(docs: DataFrame, training: DataFrame, id_col: str, text_col: st
                 tokens, first = tokens_of(part)
                 sums = np.zeros((3, len(tokens)))
                 places, joined = [], []
-                for at, _, keys in runs_of(tokens, first, LONGEST_CONTEXT + 1):
-                    slot = keys & np.uint64(COMMON_RUNS - 1)
-                    found = common.keys[slot] == keys
-                    for own, values in zip(sums, common[1:], strict=True):
-                        own[at[found]] += values[slot[found]]
+                for length, (at, _, keys) in enumerate(runs_of(tokens, first, LONGEST_CONTEXT + 1), 1):
+                    slot = (keys & np.uint64(COMMON_RUNS - 1)).view(np.int64)
+                    found = common.keys.take(slot) == keys
+                    ends, slot = at[found], slot[found]
+                    sums[2][ends] += common.score.take(slot)
+                    if length == 1:  # longer runs add nothing else
+                        sums[0][ends] = common.known.take(slot)
+                        sums[1][ends] = common.base.take(slot)
                     rest = np.flatnonzero(~found)
                     rest = rest[may_have(others, keys[rest])]
                     places.append(at[rest])
@@ -258,13 +323,17 @@ def _text_scores(docs: DataFrame, training: DataFrame, id_col: str, text_col: st
     names = ("known", "base", "score")
     known, base, score_sum = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0)) for name in names)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # More partitions for more text keep each one's share of the tree small enough to look up without sorting.
+    slices = max(16, groups // GROUPS_IN_SLICE)
+    looked_up = tree.drop("n").repartition(slices, "key").hint("shuffle_hash")
     path, parts = new_output_dir(spark, "keys"), []
     for part in range(TEXT_PARTS):
         own = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(TEXT_PARTS)) == part).mapInArrow(score, kinds)
         own = own.withColumn("row", F.monotonically_increasing_id())
         own.write.mode("overwrite").parquet(path)  # the keys of the part before are no longer needed
         scored = spark.read.schema(own.schema).parquet(path)
-        sums = scored.select("row", F.explode("keys").alias("key")).join(tree, "key").groupBy("row")
+        keys = scored.select("row", F.explode("keys").alias("key")).repartition(slices, "key")
+        sums = keys.join(looked_up, "key").groupBy("row")
         sums = sums.agg(*(F.sum(name).alias(f"more_{name}") for name in names))
         scores = scored.join(sums, "row", "left").select(
             F.col("id").alias(id_col),

@@ -20,7 +20,8 @@ WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = ~np.isin(
     np.arange(256), [*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]
 )
-PIECE_BYTES = 1 << 20
+#: Pieces are small enough for their arrays to stay in a core's cache.
+PIECE_BYTES = 1 << 14
 STEP = 0x9E3779B97F4A7C15
 STEP_INVERSE = pow(STEP, -1, 1 << 64)
 
@@ -65,20 +66,24 @@ class Words(NamedTuple):
 
 def hash_words(texts: list[bytes], breaks: np.ndarray) -> Words:
     """Hash every word of ``texts``; starts and ends are byte offsets into the texts joined by one byte."""
-    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+    text = b"\n".join(texts) + b"\n"
+    broken = text.translate(breaks.tobytes())  # 1 where a byte breaks words
+    data, broken_at = np.frombuffer(text, np.uint8), np.frombuffer(broken, bool)
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     at = 0
     while at < len(data):
         size = PIECE_BYTES
-        while not (cut := np.flatnonzero(breaks[data[at : at + size]])).size:
+        while (cut := broken.rfind(1, at, at + size)) < 0:
             size *= 2  # one word is longer than the piece
-        piece = data[at : at + int(cut[-1]) + 1]
-        inside = np.concatenate(([False], ~breaks[piece]))
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        piece = data[at : cut + 1]
+        outside = np.concatenate(([True], broken_at[at : cut + 1]))
+        edges = np.flatnonzero(outside[1:] != outside[:-1])
         starts, ends = edges[::2], edges[1::2]
         powers, inverses = _powers(max(PIECE_BYTES, 1 << (len(piece) - 1).bit_length()))
+        values = BYTE_VALUES.take(piece, mode="clip")  # faster than an index that is checked
+        values *= powers[: len(piece)]
         total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[piece] * powers[: len(piece)], out=total[1:])
+        np.cumsum(values, out=total[1:])
         found.append((scrambled((total[ends] - total[starts]) * inverses[starts]), starts + at, ends + at))
         at += len(piece)
     hashes, starts, ends = (np.concatenate(x) for x in zip(*found, strict=True))

@@ -74,6 +74,28 @@ def test_parts_of_pairs_and_texts_do_not_change_scores(spark, monkeypatch):
     assert results[0] == results[1] and len(results[0]) == 402
 
 
+def test_counted_runs_are_not_shuffled_as_single_rows(spark, capsys):
+    texts = spark.createDataFrame([("a b c",)], "text string")
+    suffix_tree_model._counted(texts, 2, 2).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(group" in plan and "hashpartitioning(context" not in plan
+
+
+def test_runs_are_counted_exactly_over_many_tasks_and_groups(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_model, "KEYS_AT_ONCE", 50)
+    rng = random.Random(2)
+    rows = [[rng.choice("abcdefghij") for _ in range(rng.randint(0, 30))] for _ in range(300)]
+    texts = spark.createDataFrame([(" ".join(row),) for row in rows], "text string").repartition(5)
+    for length in (1, 2, 3):
+        ended = ([*row, None] for row in rows)
+        runs = Counter(tuple(row[i : i + length]) for row in ended for i in range(len(row) - length + 1))
+        for groups in (2, 64):
+            found = suffix_tree_model._counted(texts, length, groups).collect()
+            assert len({r.key for r in found}) == len(found)
+            assert sorted(r.n for r in found) == sorted(runs.values())
+            assert len({r.context for r in found}) == len({run[:-1] for run in runs})
+
+
 def test_phrases_teach_the_same_in_a_larger_corpus(spark):
     """A phrase that is used 60 times tells its last word by the three before it, whatever else there is to learn."""
     rows = [(i, f"{a} {b} {c} {last}") for i in range(60) for a, last in (("one", "red"), ("two", "blue")) for b, c in [("big", "warm")]]
